@@ -16,6 +16,7 @@ from arflow.functions.amounts import display_amount, parse_amount
 from arflow.functions.dates import with_date
 from arflow.functions.phones import legacy_phone, with_clean_phone
 from arflow.functions.text import render_tokens, strip_ws, template_tokens, whatsapp_link
+from arflow.operators import activity as A
 from arflow.operators import receivables as R
 from arflow.schemas import DEFAULT_BUCKET_TEMPLATE
 from arflow.sources.tables import read_table
@@ -134,3 +135,57 @@ def whatsapp_links(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce(strip_ws(F.col("Nome")), F.lit(""))
     return rows.select("row_id", whatsapp_link(F.col("telefone"), text, F.col("is_whatsapp"))
                        .alias("whatsapp_url"))
+
+
+# -------------------------------------------------------------------- activity
+
+def sales_interactions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.sales_interactions(_t(spark, data_dir, "action_logs"), as_of)
+
+
+def monthly_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.monthly_scores(sales_interactions(spark, data_dir, as_of))
+
+
+def leaderboard(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.leaderboard(monthly_scores(spark, data_dir, as_of))
+
+
+def podium(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.podium(leaderboard(spark, data_dir, as_of))
+
+
+def daily_interactions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.daily_interactions(sales_interactions(spark, data_dir, as_of))
+
+
+def activity_series(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.activity_series(daily_interactions(spark, data_dir, as_of))
+
+
+def seller_dashboard(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Ranking and daily series from one pruned scan of the month's log rows."""
+    interactions = sales_interactions(spark, data_dir, as_of)
+    daily = A.daily_interactions(interactions)
+    scores = daily.groupBy("username").agg(F.sum("interacoes").cast("bigint").alias("score"))
+    return A.seller_dashboard(A.leaderboard(scores), A.activity_series(daily))
+
+
+def user_actions_today(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.user_actions_today(_t(spark, data_dir, "action_logs"), as_of)
+
+
+def message_counts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return A.message_counts(_t(spark, data_dir, "action_logs"), as_of)
+
+
+def logs_for_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.logs_for_roles(_t(spark, data_dir, "action_logs"))
+
+
+def recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.recent_logs(_t(spark, data_dir, "action_logs"))
+
+
+def export_audit_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.audit_text_lines(_t(spark, data_dir, "action_logs"))
