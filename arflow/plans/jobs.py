@@ -17,6 +17,7 @@ from arflow.functions.dates import with_date
 from arflow.functions.phones import legacy_phone, with_clean_phone
 from arflow.functions.text import render_tokens, strip_ws, template_tokens, whatsapp_link
 from arflow.operators import activity as A
+from arflow.operators import crm as C
 from arflow.operators import receivables as R
 from arflow.schemas import DEFAULT_BUCKET_TEMPLATE
 from arflow.sources.tables import read_table
@@ -189,3 +190,74 @@ def recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_audit_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.audit_text_lines(_t(spark, data_dir, "action_logs"))
+
+
+# ------------------------------------------------------------------------- CRM
+
+def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "contact_rows")
+
+
+def crm_cards(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return C.crm_cards(_contacts(spark, data_dir), _t(spark, data_dir, "crm_data"),
+                       _t(spark, data_dir, "settings"), as_of)
+
+
+def valid_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.valid_contacts(_contacts(spark, data_dir)).drop("NASCIMENTO", "ULTCOMPRA")
+
+
+def label_dates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    rows = _contacts(spark, data_dir).select("row_id", "NASCIMENTO", "ULTCOMPRA")
+    return C.with_contact_dates(rows, as_of).select("row_id", "nascimento", "ultcompra", "cohort")
+
+
+def attach_funnel_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = with_clean_phone(C.valid_contacts(_contacts(spark, data_dir)), "telefone_raw")
+    return C.attach_funnel_state(base, _t(spark, data_dir, "crm_data")).select(
+        "row_id", "telefone", "obs_salva", "status_crm")
+
+
+def campaign_messages(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    base = C.contact_base(_contacts(spark, data_dir), as_of)
+    return C.campaign_messages(C.with_campaign_messages(base, _t(spark, data_dir, "settings")))
+
+
+def filter_audience(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Reachable female contacts, the audience of a women's campaign."""
+    cards = crm_cards(spark, data_dir, as_of)
+    return C.filter_audience(cards, whatsapp_only=True, sex="F").select("row_id", "nome", "telefone")
+
+
+def birthdays_today(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return C.birthdays_today(C.contact_base(_contacts(spark, data_dir), as_of), as_of)
+
+
+def birthday_campaign(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    cards = C.crm_cards(_contacts(spark, data_dir), _t(spark, data_dir, "crm_data"),
+                        _t(spark, data_dir, "settings"), as_of, keep_internal=True)
+    return C.birthday_campaign(cards, as_of)
+
+
+def funnel_next_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = with_clean_phone(C.valid_contacts(_contacts(spark, data_dir)), "telefone_raw")
+    return C.funnel_next_actions(C.attach_funnel_state(base, _t(spark, data_dir, "crm_data")))
+
+
+def purchase_cohorts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    valid = C.valid_contacts(_contacts(spark, data_dir))
+    return C.purchase_cohorts(C.with_contact_dates(valid, as_of))
+
+
+def cohort_listing(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return C.cohort_listing(C.valid_contacts(_contacts(spark, data_dir)), as_of)
+
+
+def funnel_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = with_clean_phone(C.valid_contacts(_contacts(spark, data_dir)), "telefone_raw")
+    return C.funnel_board(C.attach_funnel_state(base, _t(spark, data_dir, "crm_data")))
+
+
+def crm_kpis(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    valid = C.valid_contacts(_contacts(spark, data_dir))
+    return C.crm_kpis(with_date(valid, "NASCIMENTO", "birth", as_of), as_of)
