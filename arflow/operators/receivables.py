@@ -287,7 +287,7 @@ w AS (SELECT row_id, raw_nome AS nome, raw_tel, group_key, dias, due,
 
 COLLECTIONS_WORKLIST_SQL = _WORKLIST_BASE_SQL + f""",
 st AS (SELECT telefone, data_vencimento AS vencimento,
-         arg_max(observacao, id) AS observacao, arg_max(is_sent, id) AS is_sent
+         arg_max_null(observacao, id) AS observacao, arg_max_null(is_sent, id) AS is_sent
        FROM client_data GROUP BY ALL),
 tp AS (SELECT b.group_key, coalesce(s.value, {S.sql_str(DEFAULT_BUCKET_TEMPLATE)}) AS template
        FROM (VALUES ('lembrete'), ('hoje'), ('atraso_leve'), ('atraso_grave')) b(group_key)

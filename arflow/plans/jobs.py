@@ -18,6 +18,8 @@ from arflow.functions.phones import legacy_phone, with_clean_phone
 from arflow.functions.text import render_tokens, strip_ws, template_tokens, whatsapp_link
 from arflow.operators import activity as A
 from arflow.operators import crm as C
+from arflow.operators import merge as M
+from arflow.sources import changes as CH
 from arflow.operators import receivables as R
 from arflow.schemas import DEFAULT_BUCKET_TEMPLATE
 from arflow.sources.tables import read_table
@@ -261,3 +263,51 @@ def funnel_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_kpis(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     valid = C.valid_contacts(_contacts(spark, data_dir))
     return C.crm_kpis(with_date(valid, "NASCIMENTO", "birth", as_of), as_of)
+
+
+# ------------------------------------------------------------ changes, merges
+
+def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CH.decode_changes(_t(spark, data_dir, "change_requests"))
+
+
+def valid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.valid_changes(_t(spark, data_dir, "invoice_changes"), _t(spark, data_dir, "funnel_changes"))
+
+
+def merge_sent_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_invoice_state(_t(spark, data_dir, "client_data"),
+                                 _t(spark, data_dir, "invoice_changes"), fields=("is_sent",))
+
+
+def merge_invoice_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_invoice_state(_t(spark, data_dir, "client_data"),
+                                 _t(spark, data_dir, "invoice_changes"), fields=("observacao",))
+
+
+def apply_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_invoice_state(_t(spark, data_dir, "client_data"),
+                                 _t(spark, data_dir, "invoice_changes"))
+
+
+def merge_funnel_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_funnel_state(_t(spark, data_dir, "crm_data"),
+                                _t(spark, data_dir, "funnel_changes"), fields=("status_crm",))
+
+
+def merge_funnel_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_funnel_state(_t(spark, data_dir, "crm_data"),
+                                _t(spark, data_dir, "funnel_changes"), fields=("observacao",))
+
+
+def apply_funnel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_funnel_state(_t(spark, data_dir, "crm_data"), _t(spark, data_dir, "funnel_changes"))
+
+
+def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.audit_events(_t(spark, data_dir, "invoice_changes"), _t(spark, data_dir, "funnel_changes"))
+
+
+def claim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    report, _ = M.claim_customers(_t(spark, data_dir, "customers"), _t(spark, data_dir, "funnel_changes"))
+    return report
