@@ -13,3 +13,19 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_closures() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Executors then run ``applyInPandas`` / ``mapInPandas`` code from this
+    package without it being installed on the cluster nodes.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_closures()

@@ -18,6 +18,7 @@ from arflow.functions.phones import legacy_phone, with_clean_phone
 from arflow.functions.text import render_tokens, strip_ws, template_tokens, whatsapp_link
 from arflow.operators import activity as A
 from arflow.operators import crm as C
+from arflow.operators import customers as CU
 from arflow.operators import merge as M
 from arflow.sources import changes as CH
 from arflow.operators import receivables as R
@@ -311,3 +312,63 @@ def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     report, _ = M.claim_customers(_t(spark, data_dir, "customers"), _t(spark, data_dir, "funnel_changes"))
     return report
+
+
+# ------------------------------------------------------------- customer master
+
+def valid_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.validate_signups(_t(spark, data_dir, "signups")).select("seq", "accepted")
+
+
+def match_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted = CU.validate_signups(_t(spark, data_dir, "signups")).where("accepted")
+    return CU.match_signups(accepted, _t(spark, data_dir, "customers"))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted = CU.validate_signups(_t(spark, data_dir, "signups")).where("accepted")
+    return CU.customer_identity_groups(_t(spark, data_dir, "customers"), accepted)
+
+
+def merge_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.merge_signups(_t(spark, data_dir, "customers"), _t(spark, data_dir, "signups"))
+
+
+def register_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.register_signups(_t(spark, data_dir, "customers"), _t(spark, data_dir, "signups"))
+
+
+def save_customer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    changed, _, _ = CU.save_customer_edits(_t(spark, data_dir, "customers"),
+                                           _t(spark, data_dir, "change_requests"))
+    return changed
+
+
+def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    ids = CU.requested_customer_ids(_t(spark, data_dir, "change_requests"))
+    return CU.lookup_customers(_t(spark, data_dir, "customers"), ids)
+
+
+def consent_receipts(spark: SparkSession, data_dir: str,
+                     issued_at: dt.datetime = dt.datetime(AS_OF.year, AS_OF.month, AS_OF.day)) -> DataFrame:
+    return CU.consent_receipts(_t(spark, data_dir, "customers"), _t(spark, data_dir, "settings"), issued_at)
+
+
+def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.customer_directory(_t(spark, data_dir, "customers"))
+
+
+def consent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.consent_counts(_t(spark, data_dir, "customers"))
+
+
+def mask_cpfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.mask_cpfs(_t(spark, data_dir, "customers"))
+
+
+def format_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.format_identifiers(_t(spark, data_dir, "customers"))
+
+
+def conform_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.conform_customer_table(_t(spark, data_dir, "customers"))
