@@ -22,8 +22,10 @@ from arflow.operators import customers as CU
 from arflow.operators import merge as M
 from arflow.sources import changes as CH
 from arflow.operators import receivables as R
+from arflow.operators import settings as ST
+from arflow.operators import upkeep as UP
 from arflow.schemas import DEFAULT_BUCKET_TEMPLATE
-from arflow.sources.tables import read_table
+from arflow.sources.tables import fresh_path, read_table
 
 AS_OF = dt.date(2024, 1, 20)
 
@@ -372,3 +374,28 @@ def format_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return CU.conform_customer_table(_t(spark, data_dir, "customers"))
+
+
+# ----------------------------------------------------------- settings, upkeep
+
+def seed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.seed_settings(_t(spark, data_dir, "settings"))
+
+
+def merge_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged, _, _ = ST.merge_settings(_t(spark, data_dir, "settings"), _t(spark, data_dir, "change_requests"))
+    return merged
+
+
+def _state_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, data_dir, name) for name in UP.STATE_TABLES}
+
+
+def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return UP.audit_constraints(_state_tables(spark, data_dir))
+
+
+def snapshot_state_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Snapshot the state tables under ``target`` (default: the shared work folder)."""
+    _, counts = UP.snapshot_tables(_state_tables(spark, data_dir), target or fresh_path(spark, "snapshots"))
+    return counts
