@@ -20,7 +20,9 @@ from arflow.operators import activity as A
 from arflow.operators import crm as C
 from arflow.operators import customers as CU
 from arflow.operators import merge as M
+from arflow.plans import ingest as IN
 from arflow.sources import changes as CH
+from arflow.sources import exports as EX
 from arflow.operators import receivables as R
 from arflow.operators import settings as ST
 from arflow.operators import upkeep as UP
@@ -399,3 +401,46 @@ def snapshot_state_tables(spark: SparkSession, data_dir: str, target: str | None
     """Snapshot the state tables under ``target`` (default: the shared work folder)."""
     _, counts = UP.snapshot_tables(_state_tables(spark, data_dir), target or fresh_path(spark, "snapshots"))
     return counts
+
+
+# ---------------------------------------------------------------------- ingest
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "export_files")
+
+
+def latest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EX.latest_upload(_files(spark, data_dir))
+
+
+def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EX.scan_csv_exports(_files(spark, data_dir))
+
+
+def scan_html_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = EX.scan_html_reports(_files(spark, data_dir))
+    return rows.where(F.col("line") > 0).select("path", "line", *EX.STANDARD_COLUMNS)
+
+
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = EX.scan_workbooks(_files(spark, data_dir))
+    return rows.where(F.col("line") > 0).select("path", "line", *EX.STANDARD_COLUMNS)
+
+
+def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = EX.scan_exports(_files(spark, data_dir))
+    return rows
+
+
+def check_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EX.check_export_columns(_files(spark, data_dir))
+
+
+def ingest_contact_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = EX.ingest_contact_exports(_files(spark, data_dir))
+    return rows
+
+
+def ingest_receivable_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard rows of the current uploads plus, per file, whether it was usable."""
+    return IN.ingest_receivable_exports(_files(spark, data_dir))
