@@ -48,11 +48,13 @@ def valid_changes(invoice_changes: DataFrame, funnel_changes: DataFrame) -> Data
 
 def winning_values(changes: DataFrame, keys: list[str], fields: list[str],
                    ts_col: str = "ts") -> DataFrame:
-    """Per key: each field's value from its highest-``seq`` non-NULL change.
+    """Per key: the winning (highest ``seq``) value of each field, as structs.
 
-    Also ``__ts`` (time of the highest-seq change touching any field),
-    ``__first_seq`` (lowest seq touching the key, used for new ids) and one
-    ``__set_<field>`` flag per field.
+    ``__w_<field>`` is ``(s, v)`` of the highest-seq change that set the field,
+    ``__w_ts`` the ``(seq, ts)`` of the latest change touching any field and
+    ``__first_seq`` the lowest touching seq. Winner tables of two change sets
+    combine with the same ``max`` / ``min``, which is what lets a stream keep
+    them as its state.
     """
     touched = F.lit(False)
     for f in fields:
@@ -62,20 +64,25 @@ def winning_values(changes: DataFrame, keys: list[str], fields: list[str],
             .alias(f"__w_{f}") for f in fields]
     aggs += [F.max(F.struct(F.col("seq").alias("s"), F.col(ts_col).alias("v"))).alias("__w_ts"),
              F.min("seq").alias("__first_seq")]
-    agg = touching.groupBy(*keys).agg(*aggs)
-    return agg.select(*keys, *[F.col(f"__w_{f}.v").alias(f"__new_{f}") for f in fields],
-                      *[F.col(f"__w_{f}").isNotNull().alias(f"__set_{f}") for f in fields],
-                      F.col("__w_ts.v").alias("__ts"), "__first_seq")
+    return touching.groupBy(*keys).agg(*aggs)
 
 
-def merge_changes(state: DataFrame, changes: DataFrame, keys: list[str], fields: list[str],
+def combine_winners(a: DataFrame, b: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Winners of the union of two change sets, from their two winner tables."""
+    aggs = [F.max(f"__w_{f}").alias(f"__w_{f}") for f in fields]
+    aggs += [F.max("__w_ts").alias("__w_ts"), F.min("__first_seq").alias("__first_seq")]
+    return a.unionByName(b).groupBy(*keys).agg(*aggs)
+
+
+def apply_winners(state: DataFrame, win: DataFrame, keys: list[str], fields: list[str],
                   defaults: dict[str, Column], id_col: str | None = None) -> DataFrame:
-    """Upsert ``fields`` of ``state`` from ``changes``; highest ``seq`` wins per field.
+    """The state after the changes summarised by ``win`` (see ``winning_values``).
 
     Touched rows get ``last_updated`` = the ``ts`` of their latest touching
     change; new keys start from ``defaults`` and, when ``id_col`` is given,
-    get ids above the current maximum, spaced by their first ``seq`` so they
-    are unique without numbering rows in one task.
+    get ids above the current maximum, offset by their first ``seq`` relative
+    to the lowest touching ``seq``, so they are unique without numbering rows
+    in one task.
     """
     # Repeated keys in the stored state collapse to the row with the highest id
     # (or any one row when the table has no id), so the result has one row per key.
@@ -84,7 +91,6 @@ def merge_changes(state: DataFrame, changes: DataFrame, keys: list[str], fields:
     state = (state.groupBy(*keys)
              .agg(F.max(F.struct(F.col(order).alias("__o"), *[F.col(c) for c in others])).alias("__r"))
              .select(*keys, *[F.col(f"__r.{c}").alias(c) for c in others]))
-    win = winning_values(changes, keys, fields)
     joined = state.withColumn("__exists", F.lit(True)).join(win, keys, "full_outer")
     exists = F.col("__exists").isNotNull()
     out = []
@@ -93,12 +99,12 @@ def merge_changes(state: DataFrame, changes: DataFrame, keys: list[str], fields:
             out.append(F.col(c))
         elif c in fields:
             base = F.when(exists, F.col(c)).otherwise(defaults.get(c, F.lit(None)))
-            out.append(F.when(F.col(f"__set_{c}"), F.col(f"__new_{c}")).otherwise(base).alias(c))
+            out.append(F.when(F.col(f"__w_{c}").isNotNull(), F.col(f"__w_{c}.v")).otherwise(base).alias(c))
         elif c == "last_updated":
-            out.append(F.coalesce(F.col("__ts"), F.col(c)).alias(c))
+            out.append(F.coalesce(F.col("__w_ts.v"), F.col(c)).alias(c))
         elif c == id_col:
             max_id = state.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
-            min_seq = changes.select(F.min("seq").alias("m")).scalar()
+            min_seq = win.select(F.min("__first_seq").alias("m")).scalar()
             new_id = max_id + 1 + F.col("__first_seq") - min_seq
             out.append(F.when(exists, F.col(c)).otherwise(new_id).alias(c))
         else:
@@ -106,6 +112,12 @@ def merge_changes(state: DataFrame, changes: DataFrame, keys: list[str], fields:
     return joined.select(*out)
 
 
+def merge_changes(state: DataFrame, changes: DataFrame, keys: list[str], fields: list[str],
+                  defaults: dict[str, Column], id_col: str | None = None) -> DataFrame:
+    """Upsert ``fields`` of ``state`` from ``changes``; highest ``seq`` wins per field."""
+    return apply_winners(state, winning_values(changes, keys, fields), keys, fields, defaults, id_col)
+
+
 def invoice_defaults() -> dict[str, Column]:
     return {"observacao": F.lit(""), "is_sent": F.lit(False)}
 
@@ -165,22 +177,33 @@ def audit_events(invoice_changes: DataFrame | None, funnel_changes: DataFrame |
     return out
 
 
-def claim_customers(customers: DataFrame, funnel_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First-touch ownership from named funnel changes.
+def claim_summary(funnel_changes: DataFrame) -> DataFrame:
+    """Per phone: the first named change and the first change by a known user.
 
-    Per phone: with no customer, the first change inserts one owned by the
-    first non-NULL user among the phone's changes. With customers whose
-    lowest-id row has no owner, every row of the phone goes to that user
-    (or to NULL when all the changes come from a NULL user). Returns the
-    per-phone report and the new customers table.
+    Two summaries combine with ``min``, so a stream can keep this as state.
     """
     named = (validate_funnel_changes(funnel_changes).where("accepted")
              .where(F.col("cliente_nome").isNotNull() & (F.col("cliente_nome") != "")))
-    per_phone = named.groupBy(F.col("telefone").alias("whatsapp")).agg(
+    return named.groupBy(F.col("telefone").alias("whatsapp")).agg(
         F.min(F.struct("seq", "cliente_nome")).alias("__first"),
         F.min(F.when(F.col("username").isNotNull(), F.struct("seq", "username"))).alias("__user"))
-    holders = customers.groupBy("whatsapp").agg(
-        F.min(F.struct("id", "assigned_to")).alias("__low"))
+
+
+def combine_claims(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("whatsapp").agg(F.min("__first").alias("__first"),
+                                                     F.min("__user").alias("__user"))
+
+
+def apply_claims(customers: DataFrame, per_phone: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """First-touch ownership from a claim summary.
+
+    Per phone: with no customer, the first named change inserts one owned by
+    the first non-NULL user among the phone's changes. With customers whose
+    lowest-id row has no owner, every row of the phone goes to that user (or
+    to NULL when all the changes come from a NULL user). Returns the per-phone
+    report and the new customers table.
+    """
+    holders = customers.groupBy("whatsapp").agg(F.min(F.struct("id", "assigned_to")).alias("__low"))
     j = per_phone.join(holders, "whatsapp", "left")
     first_user = F.col("__user.username")
     existed = F.col("__low").isNotNull()
@@ -200,7 +223,7 @@ def claim_customers(customers: DataFrame, funnel_changes: DataFrame) -> tuple[Da
                            .otherwise(F.col("assigned_to")))
                .drop("__owner", "__re"))
     max_id = customers.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    min_seq = named.select(F.min("seq")).scalar()
+    min_seq = per_phone.select(F.min("__first.seq")).scalar()
     inserted = report.where(F.col("action") == "insert").select(
         (max_id + 1 + F.col("__seq") - min_seq).alias("id"), "nome_completo", "whatsapp",
         "assigned_to")
@@ -208,6 +231,11 @@ def claim_customers(customers: DataFrame, funnel_changes: DataFrame) -> tuple[Da
     return report.drop("__seq", "__reassign"), table
 
 
+def claim_customers(customers: DataFrame, funnel_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """First-touch ownership from named funnel changes (see ``apply_claims``)."""
+    return apply_claims(customers, claim_summary(funnel_changes))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), for tests.
 
@@ -243,7 +271,7 @@ def _merge_sql(state: str, changes: str, keys: list[str], fields: list[str], def
             sel.append("coalesce(w.ts, s.last_updated) AS last_updated")
         elif c == id_col:
             sel.append(f"CASE WHEN s.ex THEN s.{c} ELSE (SELECT coalesce(max({c}), 0) FROM {state}) + 1 + "
-                       f"w.first_seq - (SELECT min(seq) FROM acc) END AS {c}")
+                       f"w.first_seq - (SELECT min(first_seq) FROM w) END AS {c}")
         else:
             sel.append(f"CASE WHEN s.ex THEN s.{c} ELSE {defaults[c]} END AS {c}")
     return f"""

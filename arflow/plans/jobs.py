@@ -27,7 +27,9 @@ from arflow.operators import receivables as R
 from arflow.operators import settings as ST
 from arflow.operators import upkeep as UP
 from arflow.schemas import DEFAULT_BUCKET_TEMPLATE
-from arflow.sources.tables import fresh_path, read_table
+from arflow.sources.tables import fresh_path, read_table, table_path
+from arflow.streaming import changes as SC
+from arflow.streaming import scores as SS
 
 AS_OF = dt.date(2024, 1, 20)
 
@@ -444,3 +446,24 @@ def ingest_contact_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_receivable_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard rows of the current uploads plus, per file, whether it was usable."""
     return IN.ingest_receivable_exports(_files(spark, data_dir))
+
+
+# ------------------------------------------------------------------- streaming
+
+def stream_change_requests(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Run the change stream over ``change_requests`` and return the final client_data."""
+    root = state_root or fresh_path(spark, "change-stream")
+    query = SC.start_change_stream(spark, table_path(data_dir, "change_requests"), root)
+    query.awaitTermination()
+    return SC.current_client_data(spark, _t(spark, data_dir, "client_data"), root)
+
+
+def stream_monthly_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                          state_root: str | None = None) -> DataFrame:
+    """Run the score stream over ``action_logs`` and return the scores after it."""
+    root = state_root or fresh_path(spark, "score-stream")
+    query = SS.start_score_stream(spark, table_path(data_dir, "action_logs"), root, as_of)
+    query.awaitTermination()
+    scores = SS.current_scores(spark, root)
+    return scores if scores is not None else A.monthly_scores(
+        A.sales_interactions(_t(spark, data_dir, "action_logs").limit(0), as_of))
