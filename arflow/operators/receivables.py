@@ -353,3 +353,35 @@ SELECT row_id, group_key, nome, legacy_tel AS telefone, valor, vencimento, dias,
   'https://wa.me/' || legacy_tel || '?text=' || {S.percent_encode('mensagem')} AS whatsapp_url
 FROM l
 """
+
+_CORE = S.phone_core(S.digits("Telefone"))
+
+NORMALIZE_PHONES_SQL = f"""
+SELECT row_id, {S.phone_key('core')} AS telefone, {S.phone_flag('core')} AS is_whatsapp
+FROM (SELECT row_id, {_CORE} AS core FROM receivable_rows)
+"""
+
+NORMALIZE_PHONES_LEGACY_SQL = f"""
+SELECT row_id, CASE WHEN length(d) > 8 AND length(d) <= 11 AND NOT starts_with(d, '55') THEN '55' || d ELSE d END AS telefone
+FROM (SELECT row_id, {S.digits('Telefone')} AS d FROM receivable_rows)
+"""
+
+PARSE_DATES_SQL = f"SELECT row_id, {S.parse_date('Vencimento', _AS_OF)} AS due FROM receivable_rows"
+
+PARSE_AMOUNTS_SQL = f"SELECT row_id, {S.parse_amount('Valor')} AS amount FROM receivable_rows"
+
+FORMAT_AMOUNTS_SQL = f"""
+SELECT row_id, coalesce({S.format_amount(S.parse_amount('Valor'))}, Valor) AS valor FROM receivable_rows
+"""
+
+WHATSAPP_LINKS_SQL = f"""
+SELECT row_id, CASE WHEN {S.phone_flag('core')} THEN 'https://wa.me/' || {S.phone_key('core')} || '?text='
+  || {S.percent_encode(f"coalesce({S.strip('Nome')}, '')")} ELSE '' END AS whatsapp_url
+FROM (SELECT row_id, Nome, {_CORE} AS core FROM receivable_rows)
+"""
+
+RENDER_MESSAGES_SQL = f"""
+SELECT row_id, {S.render(f"coalesce((SELECT value FROM settings WHERE key = 'msg_lembrete'), {S.sql_str(DEFAULT_BUCKET_TEMPLATE)})",
+                         {'nome': 'Nome', 'valor': 'Valor', 'vencimento': 'Vencimento'})} AS mensagem
+FROM receivable_rows
+"""
