@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arflow.functions.text import strip_ws
+from arflow.functions.text import add_columns_once, strip_ws
 
 _TIME = r"(?: (\d{2}):(\d{2})(?::(\d{2}))?)?"
 # Day, month and year with the same separator twice; two- or four-digit year.
@@ -75,7 +75,7 @@ def with_date(df: DataFrame, src: str, out: str, as_of: dt.date,
     tmp = f"__{out}_parts"
     staged = df.withColumn(tmp, _parts(F.col(src)))
     build = _timestamp_from_parts if timestamp else _date_from_parts
-    return staged.withColumn(out, build(F.col(tmp), as_of)).drop(tmp)
+    return add_columns_once(staged, {out: build(F.col(tmp), as_of)}).drop(tmp)
 
 
 def month_name(date: Column) -> Column:

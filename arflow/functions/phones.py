@@ -12,6 +12,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arflow.functions.text import add_columns_once
+
 DEFAULT_AREA_CODE = "19"
 
 
@@ -65,12 +67,12 @@ def with_clean_phone(df: DataFrame, raw: str, key: str = "telefone",
     long_form = n.isin(10, 11)
     short_form = n.isin(8, 9)
     number_first = F.when(long_form, F.substring(core, 3, 1)).otherwise(F.substring(core, 1, 1))
-    return (staged
-            .withColumn(key, F.when(long_form, F.concat(F.lit("55"), core))
-                        .when(short_form, F.concat(F.lit("55" + default_area_code), core))
-                        .otherwise(core))
-            .withColumn(flag, (long_form | short_form) & (number_first != "3"))
-            .drop(tmp))
+    derived = {
+        key: F.when(long_form, F.concat(F.lit("55"), core))
+        .when(short_form, F.concat(F.lit("55" + default_area_code), core)).otherwise(core),
+        flag: (long_form | short_form) & (number_first != "3"),
+    }
+    return add_columns_once(staged, derived).drop(tmp)
 
 
 def legacy_phone(raw: Column) -> Column:

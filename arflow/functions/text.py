@@ -90,3 +90,18 @@ def whatsapp_link(phone: Column, text: Column, reachable: Column | None = None)
     if reachable is None:
         return url
     return F.when(reachable, url).otherwise(F.lit(""))
+
+
+def add_columns_once(df, columns: dict[str, Column]):
+    """Add ``columns`` computed exactly once per row.
+
+    A later filter on a plain projected column is pushed below it with the
+    column's expression copied into the condition, once per reference; for a
+    regular-expression pipeline that means parsing the same text many times.
+    Emitting the columns from a one-row generator keeps such filters above it,
+    so each expression runs once per row. Existing columns with the same
+    names (compared case-insensitively, as Spark resolves them) are replaced.
+    """
+    new = {n.lower() for n in columns}
+    keep = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new]
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
