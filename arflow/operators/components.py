@@ -7,18 +7,22 @@ The graph is bipartite (record -- value). Each round, every value takes the
 smallest label of its records and every record the smallest label of its
 values; rounds repeat until no label changes. All steps are joins and
 aggregates with map-side combine, so a value shared by a third of all records
-(a dummy phone, say) is still spread over every task. Lineage is cut with a
-reliable checkpoint each round so long chains neither grow the plan nor lose
-work when an executor goes away.
+(a dummy phone, say) is still spread over every task. Rounds are kept in
+memory and the lineage is cut with a reliable checkpoint every few rounds, so
+long chains neither grow the plan nor lose much work when an executor goes
+away.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arflow.sources.tables import cut_lineage
 
+CHECKPOINT_EVERY = 4
+
 
 def connected_components(records: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every record with the smallest ``label`` of its component.
@@ -30,7 +34,8 @@ def connected_components(records: DataFrame, links: DataFrame, max_rounds: int =
     """
     links = cut_lineage(links.where(F.col("value").isNotNull()).select("node", "value").distinct())
     labels = cut_lineage(records.select("node", F.col("label").alias("component")))
-    for _ in range(max_rounds):
+    cached: list[DataFrame] = []
+    for round_no in range(max_rounds):
         by_value = (links.join(labels, "node").groupBy("value")
                     .agg(F.min("component").alias("vc")))
         by_node = (links.join(by_value, "value").groupBy("node")
@@ -38,12 +43,21 @@ def connected_components(records: DataFrame, links: DataFrame, max_rounds: int =
         updated = (labels.join(by_node, "node", "left")
                    .select("node", F.least("component", F.coalesce("nc", "component")).alias("component"),
                            (F.col("nc") < F.col("component")).alias("_moved")))
-        updated = cut_lineage(updated)
+        # Keep each round in memory and cut the lineage in the shared folder every
+        # few rounds, so a lost executor recomputes at most a few rounds.
+        if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+            updated = cut_lineage(updated)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(updated)
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
             break
     else:
         raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
+    labels = cut_lineage(labels)
+    for df in cached:
+        df.unpersist()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("node", "component", "size")
