@@ -45,7 +45,7 @@ def _year(part: Column, as_of: dt.date) -> Column:
 
 def _parts(text: Column) -> Column:
     norm = _normalised(text)
-    return F.when(norm.startswith("#"), F.split(F.substring(norm, 2, 1 << 20), r"\|"))
+    return F.when(norm.startswith("#"), F.split(F.substring(norm, F.lit(2), F.length(norm)), r"\|"))
 
 
 def _date_from_parts(p: Column, as_of: dt.date) -> Column:

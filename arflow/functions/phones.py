@@ -45,9 +45,9 @@ def phone_digits(raw: Column) -> Column:
 def _split_key(digits: Column) -> Column:
     """Drop a leading country code (12+ digits) and then a trunk zero (11+)."""
     no_country = F.when(digits.startswith("55") & (F.length(digits) >= 12),
-                        F.substring(digits, 3, 1 << 20)).otherwise(digits)
+                        F.substring(digits, F.lit(3), F.length(digits))).otherwise(digits)
     return F.when(no_country.startswith("0") & (F.length(no_country) >= 11),
-                  F.substring(no_country, 2, 1 << 20)).otherwise(no_country)
+                  F.substring(no_country, F.lit(2), F.length(no_country))).otherwise(no_country)
 
 
 def with_clean_phone(df: DataFrame, raw: str, key: str = "telefone",

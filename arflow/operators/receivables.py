@@ -107,7 +107,7 @@ def bucket_templates(settings: DataFrame) -> DataFrame:
     """
     spark = settings.sparkSession
     keyed = (settings.where(F.col("key").isin([f"msg_{b}" for b in BUCKETS]))
-             .select(F.substring("key", 5, 100).alias("group_key"), F.col("value")))
+             .select(F.substring("key", F.lit(5), F.length("key")).alias("group_key"), F.col("value")))
     return (bucket_dimension(spark)
             .join(F.broadcast(keyed), "group_key", "left")
             .select("group_key", "bucket_position",
