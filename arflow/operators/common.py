@@ -31,15 +31,3 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     return (sorted_df.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__off") + local + 1).cast("bigint"))
             .drop("__pid", "__mid", "__off"))
-
-
-def first_by_key(df: DataFrame, keys: list[str], order_col: str, values: list[str],
-                 latest: bool = True) -> DataFrame:
-    """One row per key: the values of the row with the highest (or lowest) ``order_col``.
-
-    A struct max/min combines map-side, so a hot key never gathers its rows
-    into one task.
-    """
-    pick = F.max if latest else F.min
-    agg = pick(F.struct(F.col(order_col).alias("__o"), *[F.col(v) for v in values])).alias("__p")
-    return df.groupBy(*keys).agg(agg).select(*keys, *[F.col(f"__p.{v}").alias(v) for v in values])

@@ -9,8 +9,10 @@ phone into one task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arflow.functions import sql as S
@@ -44,6 +46,14 @@ def valid_receivables(rows: DataFrame) -> DataFrame:
             .where(~F.col("Nome").isin("", "nan") & ~F.col("Telefone").isin("", "nan")))
 
 
+def is_valid_receivable() -> Column:
+    """Whether ``valid_receivables`` keeps a row."""
+    usable = F.lit(True)
+    for c in REQUIRED_COLUMNS:
+        usable = usable & F.col(c).isNotNull()
+    return usable & ~strip_ws(F.col("Nome")).isin("", "nan") & ~strip_ws(F.col("Telefone")).isin("", "nan")
+
+
 def bucket_of(d: F.Column, reminder_days: int = REMINDER_DAYS,
               slightly_late_days: int = SLIGHTLY_LATE_DAYS) -> F.Column:
     return (F.when((d >= 1) & (d <= reminder_days), F.lit("lembrete"))
@@ -139,6 +149,35 @@ def collections_worklist(receivables: DataFrame, client_data: DataFrame, setting
     return rendered.withColumnRenamed("Nome", "nome").select(*WORKLIST_COLUMNS)
 
 
+def collections_worklist_history(receivables: DataFrame, client_data: DataFrame, settings: DataFrame,
+                                 days: list[dt.date]) -> DataFrame:
+    """The worklists of several days side by side, each row with its bucket of the day before.
+
+    Sheet rows are cleaned and joined with their saved state once, then repeated
+    for each day. Two-digit years are read relative to the day, so days of
+    different years, and the first day of a year, are worked out apart.
+    """
+    eve = dt.timedelta(days=1)
+    valid = valid_receivables(receivables)
+    parts = []
+    for _, same in groupby(sorted(set(days)), key=lambda day: (day.year, (day - eve).year)):
+        group = list(same)
+        dated = with_date(valid, "Vencimento", "due", group[0])
+        if (group[0] - eve).year == group[0].year:
+            dated = dated.withColumn("due_before", F.col("due"))
+        else:
+            dated = with_date(dated, "Vencimento", "due_before", group[0] - eve)
+        near = F.datediff("due", F.lit(group[-1])) <= REMINDER_DAYS
+        state = attach_collection_state(with_display_columns(dated.where(near)), client_data)
+        each = state.withColumn("as_of", F.explode(F.array(*[F.lit(day) for day in group])))
+        d = F.datediff("due", "as_of")
+        parts.append(each.withColumn("group_key", bucket_of(d)).where(F.col("group_key").isNotNull())
+                     .withColumn("dias", F.abs(d).cast("int"))
+                     .withColumn("previous_group_key", bucket_of(F.datediff("due_before", "as_of") + 1)))
+    rendered = render_bucket_messages(reduce(DataFrame.unionByName, parts), settings)
+    return rendered.withColumnRenamed("Nome", "nome").select("as_of", *WORKLIST_COLUMNS, "previous_group_key")
+
+
 # Built-in messages of the older worklist, one per bucket.
 LEGACY_MESSAGES = {
     "lembrete": "Olá {nome}, lembrete: sua fatura de R$ {valor} vence em {vencimento}.",

@@ -17,8 +17,10 @@ from arflow.functions.dates import with_date
 from arflow.functions.phones import legacy_phone, with_clean_phone
 from arflow.functions.text import render_tokens, strip_ws, template_tokens, whatsapp_link
 from arflow.operators import activity as A
+from arflow.operators import balances as B
 from arflow.operators import crm as C
 from arflow.operators import customers as CU
+from arflow.operators import history as H
 from arflow.operators import merge as M
 from arflow.plans import ingest as IN
 from arflow.sources import changes as CH
@@ -27,8 +29,9 @@ from arflow.operators import receivables as R
 from arflow.operators import settings as ST
 from arflow.operators import upkeep as UP
 from arflow.schemas import DEFAULT_BUCKET_TEMPLATE
-from arflow.sources.tables import fresh_path, read_table, table_path
+from arflow.sources.tables import fresh_path, read_table, table_path, written
 from arflow.streaming import changes as SC
+from arflow.streaming import funnel as SF
 from arflow.streaming import scores as SS
 
 AS_OF = dt.date(2024, 1, 20)
@@ -46,6 +49,18 @@ def collections_worklist(spark: SparkSession, data_dir: str, as_of: dt.date = AS
                                   _t(spark, data_dir, "settings"), as_of)
 
 
+def collections_worklist_history(spark: SparkSession, data_dir: str,
+                                 days: list[dt.date] | None = None) -> DataFrame:
+    """The worklists of ``days`` (default: the week up to the reporting day) side by side."""
+    days = days or [AS_OF - dt.timedelta(days=n) for n in range(7)]
+    return R.collections_worklist_history(_t(spark, data_dir, "receivable_rows"), _t(spark, data_dir, "client_data"),
+                                          _t(spark, data_dir, "settings"), days)
+
+
+def debtor_balances(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return B.debtor_balances(valid_receivables(spark, data_dir), as_of)
+
+
 def collections_worklist_legacy(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return R.collections_worklist_legacy(_t(spark, data_dir, "receivable_rows"), as_of)
 
@@ -320,6 +335,15 @@ def claim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def funnel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.funnel_transitions(_t(spark, data_dir, "funnel_changes"), _t(spark, data_dir, "crm_data"))
+
+
+def audit_log_by_day(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The audit log written by day with ids in order of time."""
+    return H.write_log_by_day(_t(spark, data_dir, "action_logs"), target or fresh_path(spark, "audit-log"))
+
+
 # ------------------------------------------------------------- customer master
 
 def valid_signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +404,23 @@ def conform_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return CU.conform_customer_table(_t(spark, data_dir, "customers"))
 
 
+def consolidate_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One record per person; written as ``customers`` beside ``customer_ids``, which maps old ids to kept ones."""
+    target = target or fresh_path(spark, "consolidated")
+    customers = _t(spark, data_dir, "customers")
+    B.consolidate_customers(CU.conform_customer_table(customers)).write.parquet(f"{target}/customers")
+    people = spark.read.parquet(f"{target}/customers")
+    B.kept_customer_ids(customers, people).write.parquet(f"{target}/customer_ids")
+    return people
+
+
+def customer_overview(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Debts, funnel status, last purchase and last contact of every customer."""
+    facts = B.phone_facts(debtor_balances(spark, data_dir, as_of), _t(spark, data_dir, "crm_data"),
+                          C.valid_contacts(_contacts(spark, data_dir)), _t(spark, data_dir, "action_logs"), as_of)
+    return B.customer_overview(_t(spark, data_dir, "customers"), written(facts, "phone-facts"))
+
+
 # ----------------------------------------------------------- settings, upkeep
 
 def seed_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,8 +471,8 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = EX.scan_exports(_files(spark, data_dir))
-    return rows
+    """Standard rows of every usable upload, and one row saying why for each other one."""
+    return EX.scan_exports(_files(spark, data_dir)).where("line > 0 OR status <> 'ok'")
 
 
 def check_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,10 +485,18 @@ def ingest_contact_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_receivable_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard rows of the current uploads plus, per file, whether it was usable."""
+    """Numbered standard rows of all usable uploads, and the reason for each unusable one."""
     return IN.ingest_receivable_exports(_files(spark, data_dir))
 
 
+def latest_upload_worklist(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """From the newest receivables upload to its worklist."""
+    tables = [_t(spark, data_dir, name) for name in ("client_data", "settings", "customers", "action_logs")]
+    return IN.latest_upload_worklist(_files(spark, data_dir), *tables, as_of).select(
+        "group_key", "nome", "telefone", "valor", "vencimento", "dias", "whatsapp_url", "is_whatsapp", "mensagem",
+        "observacao", "is_sent")
+
+
 # ------------------------------------------------------------------- streaming
 
 def stream_change_requests(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
@@ -467,3 +516,12 @@ def stream_monthly_scores(spark: SparkSession, data_dir: str, as_of: dt.date = A
     scores = SS.current_scores(spark, root)
     return scores if scores is not None else A.monthly_scores(
         A.sales_interactions(_t(spark, data_dir, "action_logs").limit(0), as_of))
+
+
+def stream_funnel_board(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Run the funnel board stream over ``change_requests`` and return the board after it."""
+    root = state_root or fresh_path(spark, "funnel-stream")
+    phones = with_clean_phone(C.valid_contacts(_contacts(spark, data_dir)), "telefone_raw").select("telefone")
+    contacts, crm_data = written(phones, "contact-phones"), _t(spark, data_dir, "crm_data")
+    SF.start_funnel_board(spark, table_path(data_dir, "change_requests"), contacts, crm_data, root).awaitTermination()
+    return SF.current_board(spark, contacts, crm_data, root)

@@ -6,13 +6,17 @@ The HTML report and the workbook here are made up for the tests.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 import zipfile
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from arflow.sources import exports as EX
+from arflow.plans import ingest as IN
 from arflow.plans import jobs
 
 
@@ -28,7 +32,7 @@ def _python_csv_rows(path: str, content: bytes):
     header = next(csv.reader([lines[0]], delimiter=";"))
     if len(header) < 2:
         return []
-    up = [h.upper() for h in header]
+    up = [h.strip().upper() for h in header]
 
     def first(pred):
         return next((i for i, h in enumerate(up) if pred(h)), None)
@@ -127,8 +131,77 @@ def test_every_upload_is_read_or_reported(spark, sf001):
     receivable = {p for p in files.path if not p.rsplit("/", 1)[-1].startswith("CRM_")}
     checks = {r.path: r.status for r in jobs.check_export_columns(spark, sf001).collect()}
     assert set(checks) == receivable
-    read = {r.path for r in jobs.scan_exports(spark, sf001).select("path").distinct().collect()}
-    assert read == {p for p, s in checks.items() if s == "ok"}
+    found = jobs.scan_exports(spark, sf001).select("path", "status").distinct().collect()
+    assert {r.path for r in found if r.status is None} == {p for p, s in checks.items() if s == "ok"}
+    assert {r.path: r.status for r in found if r.status} == {p: s for p, s in checks.items() if s != "ok"}
+
+
+FILES = "path string, modification_time timestamp_ntz, length long, content binary"
+
+
+def _files(spark, contents: dict[str, bytes]):
+    """Made-up uploads, each a minute newer than the one before."""
+    start = dt.datetime(2024, 1, 20)
+    return spark.createDataFrame([(path, start + dt.timedelta(minutes=n), len(data), data)
+                                  for n, (path, data) in enumerate(contents.items())], FILES)
+
+
+@pytest.mark.parametrize("line", [
+    'Ana;11"9;01/01/2024;5,00', '"Ana ""Bia"" Luz";119;;', '"Ana;Luz";119;01/01/2024;"5,00"', '"Ana"x"y;1;2;3',
+    ';;;', '"";119;"a;""b""";', 'Ana', '"Ana;119;1', 'a"b";"c;d"e;f;g'])
+def test_fields_split_as_python_splits_them(spark, line):
+    got = spark.createDataFrame([(line,)], "line string").select(EX.split_fields(F.col("line"))).first()[0]
+    assert got == next(csv.reader([line], delimiter=";"))
+
+
+def test_stray_quotes_in_contact_files(spark):
+    content = 'NOME;TELEFONE1;NASCIMENTO;ULTCOMPRA\nAna 5";119;"1;2";x\n'.encode()
+    rows, rejected = EX.ingest_contact_exports(_files(spark, {"up/CRM_a.csv": content}))
+    assert [(r.NOME, r.TELEFONE1, r.NASCIMENTO, r.ULTCOMPRA) for r in rows.collect()] == [('Ana 5"', "119", "1;2", "x")]
+    assert rejected.count() == 0
+
+
+CSV = b"Nome Cliente;Telefone;Data de Vencimento;Valor R$\nAna;11987654321;21/01/2024;5,00\nBia;;21/01/2024;1\n"
+UNUSABLE = {"up/empty.csv": (b"", "empty"), "up/short.csv": (b"Nome Cliente;Telefone\nAna;1\n", "missing column Valor"),
+            "up/none.xls": (b"<p>no table</p>", "unreadable workbook"), "up/bad.xlsx": (b"PK", "unreadable workbook")}
+
+
+def test_ingest_numbers_rows_and_reports_unusable_files(spark):
+    files = _files(spark, {"up/b.xlsx": _xlsx(), "up/a.csv": CSV, "up/r.xls": HTML.encode("utf-16"),
+                           **{path: data for path, (data, _) in UNUSABLE.items()}})
+    found = IN.ingest_receivable_exports(files).collect()
+    rows = sorted((r for r in found if r.error is None), key=lambda r: r.row_id)
+    assert [r.row_id for r in rows] == list(range(1, 8))
+    assert [(r.source_file, r.line) for r in rows] == sorted((r.source_file, r.line) for r in rows)
+    assert [(r.Nome, r.valid) for r in rows[:4]] == [("Ana", True), ("Bia", False), ("Ana", True), ("Bia", False)]
+    errors = {r.source_file: r.error for r in found if r.error}
+    assert errors.keys() == UNUSABLE.keys()
+    assert all(errors[path].startswith(reason) for path, (_, reason) in UNUSABLE.items())
+
+
+def test_uploads_are_parsed_once(spark, sf001):
+    plan = jobs.scan_exports(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+
+
+@pytest.mark.parametrize("name, data, people", [
+    ("a.csv", CSV, ["Ana"]), ("r.xls", HTML.encode("utf-16"), ["Ana", "Bia"]), ("p.xlsx", _xlsx(), ["Ana"]),
+    ("bad.xlsx", b"PK", [])])
+def test_worklist_of_newest_upload(spark, sf0001, tmp_path, name, data, people):
+    table = {n: spark.read.parquet(f"{sf0001}/{n}.parquet")
+             for n in ("client_data", "settings", "customers", "action_logs")}
+    files = _files(spark, {"up/old.csv": CSV.replace(b"Ana", b"Old"), f"up/{name}": data})
+    out = str(tmp_path / "out")
+    worklist = IN.latest_upload_worklist(files, *table.values(), dt.date(2024, 1, 20), out)
+    assert sorted(r.nome for r in worklist.collect()) == people
+    (status,) = spark.read.parquet(f"{out}/upload_status").collect()
+    assert (status.status == "ok") == bool(people)
+    (log,) = spark.read.parquet(f"{out}/new_action_logs").collect()
+    assert log.id == table["action_logs"].agg(F.max("id")).first()[0] + 1
+    assert log.details == f"Planilha processada. {len(people)} clientes analisados."
+    new = spark.read.parquet(f"{out}/new_customers").collect()
+    known = {r.whatsapp for r in table["customers"].collect()}
+    assert {r.whatsapp for r in new} == {r.telefone for r in worklist.collect()} - known - {""}
 
 
 def test_latest_upload(spark, sf001):
