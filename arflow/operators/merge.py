@@ -52,7 +52,7 @@ def winning_values(changes: DataFrame, keys: list[str], fields: list[str],
 
     ``__w_<field>`` is ``(s, v)`` of the highest-seq change that set the field,
     ``__w_ts`` the ``(seq, ts)`` of the latest change touching any field and
-    ``__first_seq`` the lowest touching seq. Winner tables of two change sets
+    ``__first_seq`` the lowest touching seq, which gives a new key its id. Winner tables of two change sets
     combine with the same ``max`` / ``min``, which is what lets a stream keep
     them as its state.
     """
@@ -67,11 +67,28 @@ def winning_values(changes: DataFrame, keys: list[str], fields: list[str],
     return touching.groupBy(*keys).agg(*aggs)
 
 
+def new_id(highest: Column, seq: Column) -> Column:
+    """An id above ``highest`` that depends on nothing but the unique ``seq``, negative ones included."""
+    return highest + 1 + F.when(seq < 0, -2 * seq - 1).otherwise(2 * seq)
+
+
+def _of_earlier(a: DataFrame, b: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    """Both tables stacked, and the aggregate that takes ``name`` from ``a`` where it has the key."""
+    ranked = [df.withColumn(name, F.struct(F.lit(n).alias("rank"), F.col(name).alias("v")))
+              for n, df in enumerate((a, b))]
+    return ranked[0].unionByName(ranked[1]), F.min(name)["v"].alias(name)
+
+
 def combine_winners(a: DataFrame, b: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """Winners of the union of two change sets, from their two winner tables."""
+    """Winners of the union of two change sets, from their two winner tables.
+
+    A key that ``a`` has keeps the ``__first_seq`` it has there, so that the id
+    made of it stays when ``b`` brings a change of a lower ``seq``.
+    """
+    both, first_seq = _of_earlier(a, b, "__first_seq")
     aggs = [F.max(f"__w_{f}").alias(f"__w_{f}") for f in fields]
-    aggs += [F.max("__w_ts").alias("__w_ts"), F.min("__first_seq").alias("__first_seq")]
-    return a.unionByName(b).groupBy(*keys).agg(*aggs)
+    aggs += [F.max("__w_ts").alias("__w_ts"), first_seq]
+    return both.groupBy(*keys).agg(*aggs)
 
 
 def apply_winners(state: DataFrame, win: DataFrame, keys: list[str], fields: list[str],
@@ -80,9 +97,8 @@ def apply_winners(state: DataFrame, win: DataFrame, keys: list[str], fields: lis
 
     Touched rows get ``last_updated`` = the ``ts`` of their latest touching
     change; new keys start from ``defaults`` and, when ``id_col`` is given,
-    get ids above the current maximum, offset by their first ``seq`` relative
-    to the lowest touching ``seq``, so they are unique without numbering rows
-    in one task.
+    get ids above the current maximum by their first ``seq``, so they are unique
+    without numbering rows in one task and stay as later changes arrive.
     """
     # Repeated keys in the stored state collapse to the row with the highest id
     # (or any one row when the table has no id), so the result has one row per key.
@@ -104,9 +120,7 @@ def apply_winners(state: DataFrame, win: DataFrame, keys: list[str], fields: lis
             out.append(F.coalesce(F.col("__w_ts.v"), F.col(c)).alias(c))
         elif c == id_col:
             max_id = state.select(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
-            min_seq = win.select(F.min("__first_seq").alias("m")).scalar()
-            new_id = max_id + 1 + F.col("__first_seq") - min_seq
-            out.append(F.when(exists, F.col(c)).otherwise(new_id).alias(c))
+            out.append(F.when(exists, F.col(c)).otherwise(new_id(max_id, F.col("__first_seq"))).alias(c))
         else:
             out.append(F.when(exists, F.col(c)).otherwise(defaults.get(c, F.lit(None))).alias(c))
     return joined.select(*out)
@@ -180,18 +194,20 @@ def audit_events(invoice_changes: DataFrame | None, funnel_changes: DataFrame |
 def claim_summary(funnel_changes: DataFrame) -> DataFrame:
     """Per phone: the first named change and the first change by a known user.
 
-    Two summaries combine with ``min``, so a stream can keep this as state.
+    ``__id_seq`` gives the phone's customer its id if it has none yet.
     """
     named = (validate_funnel_changes(funnel_changes).where("accepted")
              .where(F.col("cliente_nome").isNotNull() & (F.col("cliente_nome") != "")))
     return named.groupBy(F.col("telefone").alias("whatsapp")).agg(
         F.min(F.struct("seq", "cliente_nome")).alias("__first"),
-        F.min(F.when(F.col("username").isNotNull(), F.struct("seq", "username"))).alias("__user"))
+        F.min(F.when(F.col("username").isNotNull(), F.struct("seq", "username"))).alias("__user"),
+        F.min("seq").alias("__id_seq"))
 
 
 def combine_claims(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("whatsapp").agg(F.min("__first").alias("__first"),
-                                                     F.min("__user").alias("__user"))
+    """Summary of the union of two change sets; phones that ``a`` has keep their ``__id_seq``."""
+    both, id_seq = _of_earlier(a, b, "__id_seq")
+    return both.groupBy("whatsapp").agg(F.min("__first").alias("__first"), F.min("__user").alias("__user"), id_seq)
 
 
 def apply_claims(customers: DataFrame, per_phone: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -214,7 +230,7 @@ def apply_claims(customers: DataFrame, per_phone: DataFrame) -> tuple[DataFrame,
     owner = F.when(~existed | unowned, first_user).otherwise(F.col("__low.assigned_to"))
     report = j.select("whatsapp", action.alias("action"), owner.alias("assigned_to"),
                       F.when(~existed, F.col("__first.cliente_nome")).alias("nome_completo"),
-                      F.col("__first.seq").alias("__seq"), unowned.alias("__reassign"))
+                      F.col("__id_seq").alias("__seq"), unowned.alias("__reassign"))
     # Rows of phones whose lowest-id row had no owner all take the new owner.
     reassign = report.where("__reassign").select(
         "whatsapp", F.col("assigned_to").alias("__owner"), F.lit(True).alias("__re"))
@@ -223,9 +239,8 @@ def apply_claims(customers: DataFrame, per_phone: DataFrame) -> tuple[DataFrame,
                            .otherwise(F.col("assigned_to")))
                .drop("__owner", "__re"))
     max_id = customers.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    min_seq = per_phone.select(F.min("__first.seq")).scalar()
     inserted = report.where(F.col("action") == "insert").select(
-        (max_id + 1 + F.col("__seq") - min_seq).alias("id"), "nome_completo", "whatsapp",
+        new_id(max_id, F.col("__seq")).alias("id"), "nome_completo", "whatsapp",
         "assigned_to")
     table = updated.unionByName(inserted, allowMissingColumns=True)
     return report.drop("__seq", "__reassign"), table
@@ -271,7 +286,7 @@ def _merge_sql(state: str, changes: str, keys: list[str], fields: list[str], def
             sel.append("coalesce(w.ts, s.last_updated) AS last_updated")
         elif c == id_col:
             sel.append(f"CASE WHEN s.ex THEN s.{c} ELSE (SELECT coalesce(max({c}), 0) FROM {state}) + 1 + "
-                       f"w.first_seq - (SELECT min(first_seq) FROM w) END AS {c}")
+                       f"CASE WHEN w.first_seq < 0 THEN -2 * w.first_seq - 1 ELSE 2 * w.first_seq END END AS {c}")
         else:
             sel.append(f"CASE WHEN s.ex THEN s.{c} ELSE {defaults[c]} END AS {c}")
     return f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arflow.operators import activity as A
 from arflow.operators import merge as M
+from arflow.schemas import CHANGE_REQUESTS_SCHEMA
 from arflow.sources import changes as CH
 from arflow.streaming import changes as SC
 from arflow.streaming import scores as SS
@@ -34,7 +36,8 @@ def test_change_stream_restart_equals_batch(spark, sf001):
     got = SC.current_client_data(spark, base, state)
     decoded = CH.decode_changes(requests)
     expected = M.merge_invoice_state(base, CH.invoice_changes_from(decoded))
-    assert _rows(got) == _rows(expected)
+    assert _rows(got.drop("id")) == _rows(expected.drop("id"))
+    assert got.select("id").distinct().count() == got.count()
 
     crm = spark.read.parquet(os.path.join(sf001, "crm_data.parquet"))
     assert _rows(SC.current_crm_data(spark, crm, state)) == \
@@ -42,7 +45,9 @@ def test_change_stream_restart_equals_batch(spark, sf001):
 
     customers = spark.read.parquet(os.path.join(sf001, "customers.parquet"))
     _, batch_customers = M.claim_customers(customers, CH.funnel_changes_from(decoded))
-    assert _rows(SC.current_customers(spark, customers, state)) == _rows(batch_customers)
+    current = SC.current_customers(spark, customers, state)
+    assert _rows(current.drop("id")) == _rows(batch_customers.drop("id"))
+    assert current.select("id").distinct().count() == current.count()
 
     audit = SC.stream_audit_rows(spark, state).select("source", "seq", "action_type")
     batch_audit = M.audit_events(CH.invoice_changes_from(decoded), CH.funnel_changes_from(decoded))
@@ -61,3 +66,28 @@ def test_score_stream_restart_equals_batch(spark, sf001):
     SS.start_score_stream(spark, landing, state, as_of, max_files_per_trigger=1).awaitTermination()
     expected = A.monthly_scores(A.sales_interactions(logs, as_of))
     assert _rows(SS.current_scores(spark, state)) == _rows(expected)
+
+
+def test_late_requests_leave_ids_as_they_are(spark, sf0001):
+    # Made-up requests: new invoices and customers, then late ones with lower numbers.
+    def request(seq, endpoint, **fields):
+        return seq, dt.datetime(2024, 1, 20), "ana", endpoint, json.dumps(fields)
+
+    def arrive(rows):
+        spark.createDataFrame(rows, CHANGE_REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        SC.start_change_stream(spark, landing, state).awaitTermination()
+        invoices = SC.current_client_data(spark, base, state).where("telefone LIKE 'new%'").collect()
+        people = SC.current_customers(spark, customers, state).where("whatsapp LIKE 'new%'").collect()
+        return {r.telefone: r.id for r in invoices}, {r.whatsapp: r.id for r in people}
+
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    base, customers = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("client_data", "customers"))
+    before = arrive([request(n, "/cobranca/obs", telefone=f"new{n}", data_vencimento="x", observacao="a") for n in (7, 9)]
+                    + [request(n, "/crm/status", telefone=f"new{n}", cliente_nome="N", status_crm="s") for n in (8, 10)])
+    after = arrive([request(1, "/cobranca/obs", telefone="new7", data_vencimento="x", observacao="b"),
+                    request(2, "/cobranca/obs", telefone="new2", data_vencimento="x", observacao="b"),
+                    request(3, "/crm/status", telefone="new8", cliente_nome="M", status_crm="s"),
+                    request(4, "/crm/status", telefone="new4", cliente_nome="M", status_crm="s")])
+    for old, new, added in zip(before, after, ("new2", "new4")):
+        assert len(old) == 2 and new.items() >= old.items()
+        assert new.keys() - old.keys() == {added} and len(set(new.values())) == 3
