@@ -69,26 +69,26 @@ def daily_interactions(interactions: DataFrame) -> DataFrame:
 def activity_series(daily: DataFrame) -> DataFrame:
     """Zero-filled (user, active day) grid.
 
-    The active days of one month are at most 31, so they travel as one sorted
-    array (a scalar subquery) that each user row explodes before a left join
-    back to the counts.
+    ``daily`` has one row per seller and active day of a month, however long the
+    log is, so one window over all of it can tell every row the active days. That
+    way the log is read once.
     """
-    days = daily.select(F.array_sort(F.collect_set("dia")).alias("days")).scalar()
-    users = daily.select("username").distinct()
-    grid = users.select("username", F.explode(days).alias("dia"))
-    return (grid.join(daily, ["username", "dia"], "left")
-            .select("username", "dia", F.date_format("dia", "dd/MM").alias("label"),
-                    F.coalesce("interacoes", F.lit(0)).cast("bigint").alias("interacoes")))
+    days = F.collect_set("dia").over(Window.partitionBy())
+    counts = F.map_from_entries(F.collect_list(F.struct("dia", "interacoes")))
+    grid = (daily.withColumn("days", days).groupBy("username")
+            .agg(F.any_value("days").alias("days"), counts.alias("counts"))
+            .select("username", "counts", F.explode("days").alias("dia")))
+    return grid.select("username", "dia", F.date_format("dia", "dd/MM").alias("label"),
+                       F.coalesce(F.try_element_at("counts", "dia"), F.lit(0)).cast("bigint").alias("interacoes"))
 
 
-def seller_dashboard(board: DataFrame, series: DataFrame) -> DataFrame:
+def seller_dashboard(series: DataFrame) -> DataFrame:
     """Ranking plus each seller's series over the active days, as arrays."""
     per_user = (series.groupBy("username")
-                .agg(F.array_sort(F.collect_list(F.struct("dia", "label", "interacoes"))).alias("s"))
-                .select("username", F.col("s.label").alias("dias"),
-                        F.col("s.interacoes").alias("serie")))
-    return (board.join(per_user, "username", "left")
-            .select("username", "score", "posicao", "dias", "serie"))
+                .agg(F.sum("interacoes").alias("score"),
+                     F.array_sort(F.collect_list(F.struct("dia", "label", "interacoes"))).alias("s")))
+    return leaderboard(per_user).select("username", "score", "posicao", F.col("s.label").alias("dias"),
+                                        F.col("s.interacoes").alias("serie"))
 
 
 def starts_with_crm(col: str = "action_type") -> F.Column:
@@ -120,31 +120,21 @@ def role_filter(role: str) -> F.Column:
     raise ValueError(f"role {role!r} may not read the audit log")
 
 
-def logs_for_role(logs: DataFrame, role: str) -> DataFrame:
-    return logs.where(role_filter(role)).withColumn("role", F.lit(role))
-
-
 def logs_for_roles(logs: DataFrame, roles: list[str] = ROLES) -> DataFrame:
-    out = None
-    for role in roles:
-        part = logs_for_role(logs, role).select("role", "id")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Every log row once for each role that may see it, from one scan."""
+    seen_by = F.array_compact(F.array(*[F.when(role_filter(role), F.lit(role)) for role in roles]))
+    return logs.withColumn("role", F.explode(seen_by))
 
 
 def recent_logs(logs: DataFrame, roles: list[str] = ROLES, n: int = 100) -> DataFrame:
     """The ``n`` highest ids each role may see, with display defaults.
 
-    ``orderBy(...).limit(n)`` plans as a distributed top-k: each task keeps
-    its best ``n`` rows, so only ``n`` rows per task reach the final merge.
+    Spark applies the limit on ``position`` before the shuffle too, so each
+    task sends at most ``n`` rows per role.
     """
-    out = None
-    for role in roles:
-        top = logs_for_role(logs, role).orderBy(F.desc("id")).limit(n)
-        out = top if out is None else out.unionByName(top)
-    pos = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("id"))).cast("int")
-    return out.select(
-        "role", "id", pos.alias("position"), "timestamp", "action_type", "details",
+    position = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("id"))).cast("int")
+    return logs_for_roles(logs, roles).withColumn("position", position).where(F.col("position") <= n).select(
+        "role", "id", "position", "timestamp", "action_type", "details",
         F.when(F.col("client_phone").isNull() | (F.col("client_phone") == ""), F.lit("-"))
         .otherwise(F.col("client_phone")).alias("client_phone"),
         "client_name",

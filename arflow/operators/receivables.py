@@ -84,14 +84,14 @@ def with_display_columns(aged: DataFrame) -> DataFrame:
 def latest_collection_state(client_data: DataFrame) -> DataFrame:
     """One saved state per (phone, due date); of repeated keys the highest id wins.
 
-    The aggregate is hash-partitioned on the join key, so the join that follows
-    reuses that partitioning for this side.
+    The two keys are grouped as one value. Spark then shuffles the result anew for
+    a join on them, and only a join right after its shuffles can split a hot phone.
     """
     latest = F.max_by(F.struct("observacao", "is_sent"), F.col("id"))
     return (client_data
-            .groupBy("telefone", F.col("data_vencimento").alias("vencimento"))
+            .groupBy(F.struct("telefone", F.col("data_vencimento").alias("vencimento")).alias("key"))
             .agg(latest.alias("s"))
-            .select("telefone", "vencimento",
+            .select("key.telefone", "key.vencimento",
                     F.coalesce(F.col("s.observacao"), F.lit("")).alias("observacao"),
                     F.coalesce(F.col("s.is_sent"), F.lit(False)).alias("is_sent")))
 

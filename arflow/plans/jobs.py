@@ -190,10 +190,7 @@ def activity_series(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def seller_dashboard(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Ranking and daily series from one pruned scan of the month's log rows."""
-    interactions = sales_interactions(spark, data_dir, as_of)
-    daily = A.daily_interactions(interactions)
-    scores = daily.groupBy("username").agg(F.sum("interacoes").cast("bigint").alias("score"))
-    return A.seller_dashboard(A.leaderboard(scores), A.activity_series(daily))
+    return A.seller_dashboard(activity_series(spark, data_dir, as_of))
 
 
 def user_actions_today(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -205,7 +202,7 @@ def message_counts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
 
 
 def logs_for_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.logs_for_roles(_t(spark, data_dir, "action_logs"))
+    return A.logs_for_roles(_t(spark, data_dir, "action_logs")).select("role", "id")
 
 
 def recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,7 +362,9 @@ def merge_signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CU.register_signups(_t(spark, data_dir, "customers"), _t(spark, data_dir, "signups"))
+    customers, signups = _t(spark, data_dir, "customers"), _t(spark, data_dir, "signups")
+    accepted = CU.validate_signups(signups).where("accepted")
+    return CU.signup_outcomes(signups, CU.replay_signups(customers, accepted))
 
 
 def save_customer_edits(spark: SparkSession, data_dir: str) -> DataFrame:

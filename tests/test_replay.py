@@ -72,6 +72,17 @@ def test_interacting_signups(spark):
     assert run([("A", "1"), ("B", "1"), ("A", "2")]) == [("A", "2"), ("B", "1")]
 
 
+def test_long_chain_of_signups(spark):
+    # Made-up sign-ups: each shares its CPF with the one before or its phone with the one after.
+    rows = [(n, f"n{n}", f"c{n // 2}", f"p{(n + 1) // 2}", "", "", "on") for n in range(600)]
+    signups = pd.DataFrame(rows, columns=["seq", *FIELDS, "lgpd_consent"])
+    empty = spark.createDataFrame([], CU.CUSTOMERS_SCHEMA)
+    expected, _ = brute_force_signups(pd.DataFrame(columns=["id", *FIELDS, "lgpd_consent"]), signups)
+    got = {(r.origin, r.ref): (r.nome_completo, r.cpf, r.whatsapp)
+           for r in CU.merge_signups(empty, spark.createDataFrame(signups)).collect()}
+    assert got == {k: (r["nome_completo"], r["cpf"], r["whatsapp"]) for k, r in expected.items()}
+
+
 def test_customer_edits(spark):
     customers = spark.createDataFrame(
         [(1, "Ana", "111", "5511", None, None, True, "u1"), (2, "Bia", "222", "5512", None, None, False, None)],
