@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arflow.sources.tables import cut_lineage
+from arflow.sources.tables import cut_lineage, written
 
 
 def _rewire(edges: DataFrame, smallest: DataFrame) -> DataFrame:
@@ -61,7 +61,9 @@ def link_components(edges: DataFrame) -> DataFrame:
                         .distinct())
     seen = _fingerprint(stars)
     while seen[0]:
-        stars = cut_lineage(_small_star(_large_star(stars)))
+        # A table read back brings no inferred constraints along. A checkpoint keeps
+        # them, and over many rounds they outgrow the data in planning time.
+        stars = written(_small_star(_large_star(stars)), "components")
         now = _fingerprint(stars)
         if now == seen:
             break
