@@ -1,17 +1,20 @@
-"""Licence notices in text by a trained paragraph classifier.
+"""Licence notices in text by a trained passage classifier.
 
-Paragraphs are lines, long ones in overlapping windows. A logistic regression on
-word uni- and bigrams tells licence families apart, with ``unknown`` as a class of
-its own learned from the corpus's ordinary paragraphs; its probabilities are
-calibrated on paragraphs held out of training. A predicted family counts only if
-the paragraph also holds enough of one of that family's notices.
+Overlapping windows run over the words of the whole text, across line breaks,
+since notices are often wrapped. Where a window holds enough of a known notice,
+that passage is classified: a logistic regression on word uni- and bigrams tells
+licence families apart, with ``unknown`` as a class of its own learned from the
+corpus's ordinary paragraphs; its probabilities are calibrated on paragraphs held
+out of training. A predicted family counts only if the passage also holds enough
+of one of that family's notices.
 
 The model is fitted once from the notices below and a bounded sample of
-documents; every line of every whole text is then scored where it lies.
+documents; every whole text is then scored where it lies.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -60,11 +63,12 @@ NOTICES = {
 }
 FAMILIES = (*NOTICES, "unknown")
 WINDOW, STRIDE = 48, 24
-_EDGE = ".,;:!?()[]{}<>\"'*#/|-_"
+_EDGE = ".,;:!?()[]{}<>\"'*#/|-_%"
 
 
 def _words(text: str) -> list[str]:
-    return [w.strip(_EDGE) for w in text.lower().split()]
+    """Lower-case words without punctuation around them; marks that stand alone, as before comment lines, are none."""
+    return [w for t in text.lower().split() if (w := t.strip(_EDGE))]
 
 
 def _grams(words: list[str]) -> list[str]:
@@ -75,6 +79,18 @@ def _pairs(words: list[str]) -> frozenset[str]:
     return frozenset(f"{a} {b}" for a, b in zip(["", *words], words))
 
 
+def _passage(words: list[str], notice: frozenset[str]) -> tuple[int, int]:
+    """First and last word of the run of ``words`` that holds the most pairs of ``notice`` with the fewest others."""
+    best, sum_, first, found = 0, 0, 0, (0, len(words) - 1)
+    for i, pair in enumerate(zip(words, words[1:])):
+        if sum_ <= 0:
+            sum_, first = 0, i
+        sum_ += 1 if " ".join(pair) in notice else -1
+        if sum_ > best:
+            best, found = sum_, (first, i + 1)
+    return found
+
+
 @dataclass
 class LicenceModel:
     """Weights of the known n-grams for each family, and the calibration's temperature."""
@@ -105,24 +121,55 @@ class LicenceModel:
         held = max(len(own & notice) / len(notice) for notice in self.notices[best])
         return (FAMILIES[best], float(chances[best]), held) if held >= similar else None
 
-    def scan(self, text: str | None, least: float, similar: float) -> list[dict]:
-        """Notices of a whole text; of overlapping windows of one family the likeliest stays."""
-        found, at = [], 0
-        for line in (text or "").split("\n"):
-            words = _words(line)
-            if not self.known.isdisjoint(words):
-                hits = []
-                for i in range(0, max(len(words) - STRIDE, 1), STRIDE):
-                    hit = self.classify(words[i:i + WINDOW], least, similar)
-                    if hit and hits and hits[-1][0] == hit[0]:
-                        hits[-1] = max(hits[-1], hit)
-                    elif hit:
-                        hits.append(hit)
-                found += [{"start": at, "end": at + len(line), "family": f, "probability": p, "similarity": s}
-                          for f, p, s in hits]
-            at += len(line) + 1
+    def passages(self, words: list[str], least: float, similar: float) -> list[list]:
+        """First and last word, family, probability and similarity of each notice, in order; none overlap."""
+        hits = set()
+        for at in range(0, max(len(words) - STRIDE, 1), STRIDE):
+            window = words[at:at + WINDOW]
+            if self.known.isdisjoint(window):
+                continue
+            own = _pairs(window) | _pairs(window[1:])
+            for notice in (n for notices in self.notices for n in notices):
+                if len(own & notice) >= similar * len(notice):
+                    first, last = _passage(window, notice)
+                    if hit := self.classify(window[first:last + 1], least, similar):
+                        hits.add((at + first, at + last, *hit))
+        found: list[list] = []
+        for first, last, family, chance, held in sorted(hits):
+            if not found or first > found[-1][1]:
+                found.append([first, last, family, chance, held])
+            elif family == found[-1][2]:
+                found[-1][1:] = max(last, found[-1][1]), family, max(chance, found[-1][3]), max(held, found[-1][4])
+            elif (held, chance) > (found[-1][4], found[-1][3]):
+                found[-1] = [first, last, family, chance, held]
         return found
 
+    def scan(self, text: str | None, least: float, similar: float) -> list[dict]:
+        """Notices of a whole text, each from the start of its sentence or line to the end of its sentence or line."""
+        tokens = (text or "").lower().split()
+        places = [i for i, t in enumerate(tokens) if t.strip(_EDGE)]
+        found = self.passages([tokens[i].strip(_EDGE) for i in places], least, similar)
+        if not found:
+            return []
+        spans = [m.span() for m in re.finditer(r"\S+", text)]
+
+        def parted(i: int) -> bool:
+            """Whether a sentence or line ends between word ``i`` and the next."""
+            return tokens[i].rstrip("\"')]")[-1:] in (".", "!", "?") or "\n" in text[spans[i][1]:spans[i + 1][0]]
+
+        out, free = [], 0
+        for k, (first, last, family, chance, held) in enumerate(found):
+            start, end = places[first], places[last]
+            limit = places[found[k + 1][0]] if k + 1 < len(found) else len(tokens)
+            while start > free and not parted(start - 1):
+                start -= 1
+            while end + 1 < limit and not parted(end):
+                end += 1
+            out.append({"start": spans[start][0], "end": spans[end][1], "family": family, "probability": chance,
+                        "similarity": held})
+            free = end + 1
+        return out
+
 
 def fit_licence_model(ordinary: list[str], copies: int = 40, seed: int = 11) -> LicenceModel:
     """Fit on the notices, each ``copies`` times with words lost and ordinary text around, and ordinary paragraphs."""
@@ -183,7 +230,8 @@ def sample_paragraphs(documents: DataFrame, max_documents: int = 2000) -> list[s
 def find_licences(documents: DataFrame, model: LicenceModel, least: float = 0.6, similar: float = 0.6) -> DataFrame:
     """Add ``licences``: the notices in each whole text, in order.
 
-    Each has ``start`` and ``end`` of its line (code points, end exclusive), ``family``,
+    Each has ``start`` and ``end`` (code points, end exclusive; a sentence or line that it
+    begins or ends in is taken whole), ``family``,
     ``probability`` (at least ``least``) and ``similarity``, the share of a known
     notice's word pairs that it holds (at least ``similar``). A null or empty text has
     none. A column named ``licences`` is replaced, all others are kept.
