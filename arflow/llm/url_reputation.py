@@ -5,7 +5,8 @@ share of bad pages is shrunk to that of its registered domain, the domain's to
 that of its suffix, and the suffix's to that of all pages: each level is a
 beta-binomial prior for the next, whose strength is estimated from how much the
 shares really differ. A host is blocked if even the lower bound of its posterior
-share exceeds the limit.
+share exceeds the limit. A host without labelled pages is judged by its domain,
+or else by its suffix, in the same way.
 
 Everything is counting and joining with Spark's own functions. Counts are
 aggregated before they are shuffled, and written before they are joined back to
@@ -48,14 +49,16 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
 
 
 def _levels() -> tuple[Column, Column]:
-    """Registered domain and suffix of ``host``."""
-    labels = F.split("host", r"\.")
+    """Registered domain and suffix of ``host`` without user and port; an address is both itself."""
+    name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
+    labels = F.split(name, r"\.")
     last_two = F.concat_ws(".", F.slice(labels, -2, 2))
     deep = last_two.isin(*TWO_LABEL_SUFFIXES)
     many = F.size(labels)
-    domain = F.when(deep & (many > 2), F.concat_ws(".", F.slice(labels, -3, 3))).when(many > 1, last_two).otherwise(
-        F.col("host"))
-    return domain, F.when(deep, last_two).otherwise(F.element_at(labels, -1))
+    address = name.rlike(r"^[\d.]+$")
+    domain = F.when(address, name).when(deep & (many > 2), F.concat_ws(".", F.slice(labels, -3, 3))).when(
+        many > 1, last_two).otherwise(name)
+    return domain, F.when(address, name).when(deep, last_two).otherwise(F.element_at(labels, -1))
 
 
 def _shrunk(groups: DataFrame, name: str) -> DataFrame:
@@ -76,9 +79,9 @@ def _shrunk(groups: DataFrame, name: str) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
-    """``host``, ``bad_share`` and ``bad_at_least`` from ``outcomes`` (``host``, ``bad`` 0 or 1, one row a page).
+    """Reputation of hosts, domains and suffixes from ``outcomes`` (``host``, ``bad`` 0 or 1, one row a page).
 
-    ``bad_share`` is the posterior mean, ``bad_at_least`` lies ``deviations`` posterior
+    Returns ``level`` (host, domain or suffix), ``name``, ``bad_share`` and ``bad_at_least``. ``bad_share`` is the posterior mean, ``bad_at_least`` lies ``deviations`` posterior
     standard deviations below it. Rows without an outcome are left out.
     """
     domain, suffix = _levels()
@@ -86,17 +89,21 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).select(
         "host", domain.alias("domain"), suffix.alias("suffix"), "n", "bad"), "host-counts")
     counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    share = F.col("a") / (F.col("a") + F.col("b"))
+    size = F.col("a") + F.col("b")
+    share = F.col("a") / size
+    deviation = F.sqrt(F.col("a") * F.col("b") / (size * size * (size + 1)))
+    least = F.greatest(F.lit(0.0), share - deviations * deviation).alias("bad_at_least")
     # One more good and one more bad page keep the share of all pages off 0 and 1.
     overall = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior"))
     level = hosts.groupBy("suffix").agg(*counts).crossJoin(F.broadcast(overall))
-    suffixes = staged(_shrunk(level, "suffix").select("suffix", share.alias("prior")), "suffix-priors")
-    level = hosts.groupBy("domain", "suffix").agg(*counts).join(suffixes, "suffix")
-    domains = staged(_shrunk(level, "domain").select("domain", share.alias("prior")), "domain-priors")
-    size = F.col("a") + F.col("b")
-    deviation = F.sqrt(F.col("a") * F.col("b") / (size * size * (size + 1)))
-    return _shrunk(hosts.join(domains, "domain"), "host").select(
-        "host", share.alias("bad_share"), F.greatest(F.lit(0.0), share - deviations * deviation).alias("bad_at_least"))
+    suffixes = staged(_shrunk(level, "suffix").select("suffix", share.alias("prior"), least), "suffix-priors")
+    level = hosts.groupBy("domain", "suffix").agg(*counts).join(suffixes.drop("bad_at_least"), "suffix")
+    domains = staged(_shrunk(level, "domain").select("domain", share.alias("prior"), least), "domain-priors")
+    found = _shrunk(hosts.join(domains.drop("bad_at_least"), "domain"), "host").select(
+        F.lit("host").alias("level"), F.col("host").alias("name"), share.alias("bad_share"), least)
+    for level, groups in (("domain", domains), ("suffix", suffixes)):
+        found = found.unionAll(groups.select(F.lit(level), level, "prior", "bad_at_least"))
+    return found
 
 
 def _rule_for_url(rules: tuple[UrlRule, ...]) -> Column:
@@ -115,12 +122,23 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: tuple[UrlRule, ..
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's ``bad_share`` to ``pages``.
 
     The longest fitting rule decides; else a host is blocked whose share of bad
-    pages is above ``limit`` even at its lower bound. Hosts without labelled pages,
-    and urls without a host, are allowed. Columns of those names are replaced.
+    pages is above ``limit`` even at its lower bound. A host without labelled pages
+    has the share and bound of its domain, or else of its suffix. Where neither has
+    labelled pages, and for urls without a host, pages are allowed. Columns of those
+    names are replaced.
     """
     known = staged(reputation, "reputation")
+    domain, suffix = _levels()
+    hosts = with_host_and_path(pages.select("url")).where("host != ''").select("host").distinct().select(
+        "host", domain.alias("domain"), suffix.alias("suffix"))
+    for level in ("host", "domain", "suffix"):
+        own = known.where(F.col("level") == level).select(
+            F.col("name").alias(level), F.struct("bad_share", "bad_at_least").alias(f"_{level}"))
+        hosts = hosts.join(own, level, "left")
+    nearest = F.coalesce("_host", "_domain", "_suffix")
+    judged_hosts = staged(hosts.select("host", nearest.alias("_own")).select("host", "_own.*"), "judged-hosts")
     clean = pages.drop("bad_share", "bad_at_least", "host", "path", "rule", "verdict")
-    judged = with_host_and_path(clean).join(known, "host", "left").withColumn("_rule", _rule_for_url(rules))
+    judged = with_host_and_path(clean).join(judged_hosts, "host", "left").withColumn("_rule", _rule_for_url(rules))
     method = F.when(F.col("bad_at_least") > limit, "block").otherwise("allow")
     return judged.select(*[F.col(f"`{c}`") for c in clean.columns], "host", "path", F.col("_rule.rule").alias("rule"),
                          F.coalesce("_rule.verdict", method).alias("verdict"), "bad_share")
