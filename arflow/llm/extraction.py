@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 #: Elements whose text never shows as text of the page.
 HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas audio video "
                    "button select option textarea datalist".split())
+#: Elements that a page's head may hold; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an element says of the text inside it, as log-odds of being content.
 ELEMENTS = {"article": 4.0, "main": 3.0, "p": 0.7, "h1": 1.0, "h2": 0.5, "h3": 0.5, "blockquote": 0.5, "pre": 0.5,
-            "nav": -14.0, "footer": -14.0, "aside": -14.0, "form": -14.0, "menu": -14.0, "dialog": -14.0,
+            "nav": -14.0, "footer": -14.0, "aside": -14.0, "menu": -14.0, "dialog": -14.0,
             "header": -5.0}
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|"
@@ -37,21 +39,30 @@ NAMES = re.compile(
     r"copyright|legal|disclaimer|search)(?:$|[\s_-])", re.I)
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 NAMED, SMOOTH_NEXT, SMOOTH_PARENT, UNIT = -14.0, 0.6, 0.4, 1000
+#: Of text in a form, unless the form encloses an article or this share of all text that nothing else speaks against.
+FORM, WHOLE_PAGE = -14.0, 0.9
 #: Of text outside the article on pages that mark one.
 OUTSIDE = -4.0
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, log-odds, parent element, whether in an article) of each block, in page order."""
+    """Collects (text, log-odds, parent element, whether in an article, forms around it) of each block, in page order.
+
+    The log-odds leave out the forms, which can be judged only when the whole page is known.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]  # element, log-odds so far, number
-        self.blocks: list[tuple[str, float, int, bool]] = []
+        self.blocks: list[tuple[str, float, int, bool, list[int]]] = []
+        self.around_article: set[int] = set()
         self.text: list[str] = []
         self.marked = False
         self.linked = self.count = self.hidden = self.links = 0
 
+    def forms(self) -> list[int]:
+        return [number for name, _, number in self.open if name == "form"]
+
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -60,10 +71,12 @@ class _Blocks(HTMLParser):
             odds = block[1] + min(size, 200) / 200 - 4 * min(self.linked / size, 1)
             inside = any(e[0] in ("article", "main") for e in self.open)
             self.marked |= inside
-            self.blocks.append((text, odds, block[2], inside))
+            self.blocks.append((text, odds, block[2], inside, self.forms()))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_element("head")  # its end tag may be left out
         if tag not in INLINE:
             self.flush()
             if any(e[0] == "p" for e in self.open[-8:]) and tag not in HIDDEN:
@@ -79,8 +92,11 @@ class _Blocks(HTMLParser):
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
         if tag not in ("html", "body") and (NAMES.search(names) or given.get("role") in ROLES):
             odds += NAMED
-        if given.get("role") == "main" or given.get("itemprop") == "articleBody":
+        marked = given.get("role") == "main" or given.get("itemprop") == "articleBody"
+        if marked:
             odds += ELEMENTS["main"]
+        if marked or tag in ("article", "main"):
+            self.around_article.update(self.forms())
         self.count += 1
         self.open.append((tag, odds, self.count))
         self.hidden += tag in HIDDEN
@@ -104,6 +120,8 @@ class _Blocks(HTMLParser):
         self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_element("head")
         if not self.hidden:
             self.text.append(data)
             if self.links:
@@ -154,14 +172,26 @@ def minimum_cut(source: list[int], sink: list[int], ties: list[tuple[int, int, i
     return closed
 
 
+def _page_forms(page: _Blocks) -> set[int]:
+    """Forms that hold the page itself, as some servers write them, and not fields to fill in."""
+    sizes: Counter[int] = Counter()
+    total = 0
+    for text, odds, _, _, forms in page.blocks:
+        if odds > 0:
+            total += len(text)
+            sizes.update(dict.fromkeys(forms, len(text)))
+    return page.around_article | {form for form, size in sizes.items() if size >= WHOLE_PAGE * total}
+
+
 def main_text(html: str | None) -> str:
     """The page's content blocks, white space as single blanks, one line each; empty if there are none."""
     page = _Blocks()
     page.feed(html or "")
     page.close()
     page.flush()
-    blocks = [(text, odds + (OUTSIDE if page.marked and not inside else 0), parent)
-              for text, odds, parent, inside in page.blocks]
+    whole = _page_forms(page)
+    blocks = [(text, odds + (OUTSIDE if page.marked and not inside else 0) + FORM * sum(f not in whole for f in forms),
+               parent) for text, odds, parent, inside, forms in page.blocks]
     softplus = [math.log1p(math.exp(-abs(z))) for _, z, _ in blocks]
     source = [round(UNIT * (s + max(z, 0.0))) for s, (_, z, _) in zip(softplus, blocks)]
     sink = [round(UNIT * (s + max(-z, 0.0))) for s, (_, z, _) in zip(softplus, blocks)]
