@@ -38,12 +38,19 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+#: What may stand between the lines of a PEM key: white space, escaped line ends, quotes and comment marks.
+_BETWEEN = r"""(?:\\++[nrt]|[\s"'+,;>#*|])"""
+#: A PEM key's header fields and base64 text up to its END line; where that is missing, its full lines and a shorter last one.
+_KEY_BODY = (rf"(?:{_BETWEEN}*+[A-Z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+"
+             r"""(?:[A-Za-z0-9/=\s\\"'+,;>#*|]*+-----END [A-Z ]*PRIVATE KEY-----"""
+             rf"|(?:{_BETWEEN}*+[A-Za-z0-9+/=]{{40,}}+)++"
+             rf"(?:(?<!=)(?!\r?\n[\x20\t]*+\r?\n){_BETWEEN}++[A-Za-z0-9+/=]++(?=\s*+$|[\x20\t]*+[\r\n\\\"']))?)")
 #: Public formats of issued credentials.
 ISSUED_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_BODY})?"),
 )
 RULES = BASE_RULES + ISSUED_RULES
 #: Longest list of alternative strings that is followed through an expression.
