@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arflow.llm import licences
+from arflow.llm import licences, whitening
 from arflow.llm.decontamination import find_benchmark_passages
 from arflow.llm.extraction import extract_main_text
 from arflow.llm.packing import pack_pieces, split_documents
+from arflow.llm.periodic_runs import collapse_periodic_runs
 from arflow.llm.quality import QualityModel, fit_quality_model, score_quality
+from arflow.llm.repeated_passages import remove_repeated_passages
 from arflow.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from arflow.llm.simhash import simhash_components
 from arflow.llm.topk import scaled_vectors, top_inner_products
@@ -129,3 +131,39 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = licences.fit_licence_model(licences.sample_paragraphs(documents))
     return licences.find_licences(documents, model).select("doc_id", F.inline("licences"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that an earlier one holds."""
+    left = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("document.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened principal components of every vector, one row for each."""
+    vectors = scaled_vectors(read_table(spark, data_dir, "embeddings"))
+    vectors = vectors.where(F.array_max(F.transform("v", F.abs)) < whitening.LARGEST // 2).select(
+        "vec_id", F.transform("v", lambda x: x.cast("bigint") + 1000000).alias("v"))
+    fit = whitening.fit_whitening(vectors, 32)
+    whitened = whitening.whiten(vectors, fit).drop("v")
+    explained = F.lit(fit.explained.tolist()).cast("array<double>")
+    error = F.lit(whitening.identity_error(whitened))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), error.alias("identity_error"))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of every document: how many, the one with most repeats, and digests of all runs and of the kept words."""
+    found = collapse_periodic_runs(documents.select("doc_id", "text"))
+    # Of equal numbers of repeats the first run wins; runs come by start, then period.
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    best = F.aggregate("runs", none, lambda top, run: F.when(
+        top.isNull() | (run["length"] * top["period"] > top["length"] * run["period"]), run).otherwise(top))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "document.doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
