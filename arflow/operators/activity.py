@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arflow.operators.common import global_position
 from arflow.schemas import ACTION_CRM_MESSAGE, ACTION_CRM_NOTE, ACTION_MESSAGE, SYSTEM_USER
 
 ROLES = ["venda", "cobranca", "admin"]
@@ -234,26 +235,15 @@ FROM action_logs
 """
 
 
-def with_log_ids(events: DataFrame, logs: DataFrame) -> DataFrame:
-    """Audit rows with ids above the log's maximum, increasing in (timestamp, seq) order.
+def numbered_events(events: DataFrame) -> tuple[DataFrame, int]:
+    """Audit rows with ``id`` 1, 2, ... in (timestamp, seq) order, and how many there are.
 
     Numbering uses ``global_position`` (range sort plus per-partition
     offsets), so no single task sees every new row.
     """
-    from arflow.operators.common import global_position
-
-    max_id = logs.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    cols = {"client_name": F.lit(None).cast("string")}
-    for c, default in cols.items():
-        if c not in events.columns:
-            events = events.withColumn(c, default)
+    if "client_name" not in events.columns:
+        events = events.withColumn("client_name", F.lit(None).cast("string"))
     order = [F.asc("timestamp"), F.asc("seq")] if "seq" in events.columns else [F.asc("timestamp")]
-    numbered = global_position(events, order, "_n")
-    return numbered.select((max_id + F.col("_n")).alias("id"), "timestamp", "action_type", "details",
-                           "client_phone", "client_name", "username")
-
-
-def append_audit_log(rows: DataFrame, path: str) -> None:
-    """Append audit rows to the log folder, partitioned by day for pruned reads."""
-    (rows.withColumn("day", F.to_date("timestamp"))
-     .write.mode("append").partitionBy("day").parquet(path))
+    numbered = global_position(events, order, "id").select(
+        "id", "timestamp", "action_type", "details", "client_phone", "client_name", "username")
+    return numbered, numbered.count()

@@ -72,6 +72,12 @@ def new_id(highest: Column, seq: Column) -> Column:
     return highest + 1 + F.when(seq < 0, -2 * seq - 1).otherwise(2 * seq)
 
 
+def seq_of_id(highest: int, record_id: str) -> Column:
+    """The ``seq`` that ``new_id`` made an id of."""
+    n = F.col(record_id) - F.lit(highest) - 1
+    return F.when(n % 2 == 0, F.floor(n / 2)).otherwise(-F.floor((n + 1) / 2)).cast("bigint")
+
+
 def _of_earlier(a: DataFrame, b: DataFrame, name: str) -> tuple[DataFrame, Column]:
     """Both tables stacked, and the aggregate that takes ``name`` from ``a`` where it has the key."""
     ranked = [df.withColumn(name, F.struct(F.lit(n).alias("rank"), F.col(name).alias("v")))
@@ -241,7 +247,7 @@ def apply_claims(customers: DataFrame, per_phone: DataFrame) -> tuple[DataFrame,
     max_id = customers.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     inserted = report.where(F.col("action") == "insert").select(
         new_id(max_id, F.col("__seq")).alias("id"), "nome_completo", "whatsapp",
-        "assigned_to")
+        "assigned_to", F.lit(False).alias("lgpd_consent"))
     table = updated.unionByName(inserted, allowMissingColumns=True)
     return report.drop("__seq", "__reassign"), table
 

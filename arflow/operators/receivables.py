@@ -20,6 +20,7 @@ from arflow.functions.amounts import display_amount
 from arflow.functions.dates import with_date
 from arflow.functions.phones import legacy_phone, with_clean_phone
 from arflow.functions.text import percent_encode, render_tokens, strip_ws, template_tokens, whatsapp_link
+from arflow.operators.merge import new_id
 from arflow.schemas import (BUCKETS, DEFAULT_BUCKET_TEMPLATE, REMINDER_DAYS, SLIGHTLY_LATE_DAYS)
 
 REQUIRED_COLUMNS = ["Nome", "Telefone", "Valor", "Vencimento"]
@@ -261,20 +262,17 @@ def sync_new_customers(firsts: DataFrame, customers: DataFrame) -> DataFrame:
                     strip_ws(F.col("nome")).alias("nome_completo")))
 
 
-def new_customer_rows(new: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Customer-master rows for synced phones: fresh ids above the current maximum.
+def new_customer_rows(firsts: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customer-master rows for phones of ``first_per_phone`` that no customer has.
 
-    Ids are the current maximum plus a rank in phone order; the rank comes from
-    ``zipWithIndex`` style numbering of a sorted frame, which Spark computes
-    per partition without moving all rows into one task.
+    Ids lie above the current maximum and follow from the phone's ``row_id`` alone.
     """
     max_id = customers.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    ordered = new.orderBy("whatsapp")
-    numbered = ordered.withColumn("_n", F.monotonically_increasing_id())
-    return numbered.select(
-        (max_id + 1 + F.col("_n")).alias("id"), "nome_completo",
-        F.lit(None).cast("string").alias("cpf"), "whatsapp",
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+    known = customers.select(F.col("whatsapp").alias("telefone"))
+    return firsts.join(known, "telefone", "left_anti").select(
+        new_id(max_id, F.col("row_id")).alias("id"), strip_ws(F.col("nome")).alias("nome_completo"),
+        F.lit(None).cast("string").alias("cpf"), F.col("telefone").alias("whatsapp"),
+        F.lit(False).alias("lgpd_consent"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
 
 
 def processing_log_entry(worklist: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -488,14 +488,6 @@ def ingest_receivable_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.ingest_receivable_exports(_files(spark, data_dir))
 
 
-def latest_upload_worklist(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """From the newest receivables upload to its worklist."""
-    tables = [_t(spark, data_dir, name) for name in ("client_data", "settings", "customers", "action_logs")]
-    return IN.latest_upload_worklist(_files(spark, data_dir), *tables, as_of).select(
-        "group_key", "nome", "telefone", "valor", "vencimento", "dias", "whatsapp_url", "is_whatsapp", "mensagem",
-        "observacao", "is_sent")
-
-
 # ------------------------------------------------------------------- streaming
 
 def stream_change_requests(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:

@@ -160,19 +160,13 @@ def test_cohort_listing_order(spark):
     assert got == [(3, 1), (4, 2), (2, 3), (1, 4)]
 
 
-def test_audit_log_ids_follow_time_then_seq(spark, tmp_path):
+def test_audit_log_ids_follow_time_then_seq(spark):
     from arflow.operators import activity
 
-    logs = spark.createDataFrame([(7, dt.datetime(2024, 1, 1), "SISTEMA", "x", None, None, "Sistema")],
-                                 "id long, timestamp timestamp_ntz, action_type string, details string, "
-                                 "client_phone string, client_name string, username string")
     events = spark.createDataFrame(
         [(3, dt.datetime(2024, 1, 2), "CRM WHATSAPP", "a", "55119", "u1"),
          (1, dt.datetime(2024, 1, 3), "CRM WHATSAPP", "b", "55119", "u1"),
          (2, dt.datetime(2024, 1, 2), "OBSERVACAO SALVA", "c", "55118", "u2")],
         "seq long, timestamp timestamp_ntz, action_type string, details string, client_phone string, username string")
-    rows = activity.with_log_ids(events, logs)
-    assert [(r.id, r.details) for r in rows.orderBy("id").collect()] == [(8, "c"), (9, "a"), (10, "b")]
-    activity.append_audit_log(rows, str(tmp_path / "log"))
-    back = spark.read.parquet(str(tmp_path / "log"))
-    assert sorted(r.day.isoformat() for r in back.select("day").distinct().collect()) == ["2024-01-02", "2024-01-03"]
+    rows, n = activity.numbered_events(events)
+    assert n == 3 and [(r.id, r.details) for r in rows.orderBy("id").collect()] == [(1, "c"), (2, "a"), (3, "b")]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from arflow.sources import exports as EX
 from arflow.plans import ingest as IN
+from arflow.plans.state import StateRun
 from arflow.plans import jobs
 
 
@@ -188,19 +189,18 @@ def test_uploads_are_parsed_once(spark, sf001):
     ("a.csv", CSV, ["Ana"]), ("r.xls", HTML.encode("utf-16"), ["Ana", "Bia"]), ("p.xlsx", _xlsx(), ["Ana"]),
     ("bad.xlsx", b"PK", [])])
 def test_worklist_of_newest_upload(spark, sf0001, tmp_path, name, data, people):
-    table = {n: spark.read.parquet(f"{sf0001}/{n}.parquet")
-             for n in ("client_data", "settings", "customers", "action_logs")}
     files = _files(spark, {"up/old.csv": CSV.replace(b"Ana", b"Old"), f"up/{name}": data})
-    out = str(tmp_path / "out")
-    worklist = IN.latest_upload_worklist(files, *table.values(), dt.date(2024, 1, 20), out)
+    run = StateRun(spark, sf0001, str(tmp_path / "out"))
+    customers, logs = run.table("customers"), run.table("action_logs")
+    worklist = IN.latest_upload_worklist(run, files, dt.date(2024, 1, 20))
     assert sorted(r.nome for r in worklist.collect()) == people
-    (status,) = spark.read.parquet(f"{out}/upload_status").collect()
+    (status,) = run.table("upload_status").collect()
     assert (status.status == "ok") == bool(people)
-    (log,) = spark.read.parquet(f"{out}/new_action_logs").collect()
-    assert log.id == table["action_logs"].agg(F.max("id")).first()[0] + 1
+    (log,) = run.table("action_logs").join(logs, "id", "left_anti").collect()
+    assert log.id == logs.agg(F.max("id")).first()[0] + 1
     assert log.details == f"Planilha processada. {len(people)} clientes analisados."
-    new = spark.read.parquet(f"{out}/new_customers").collect()
-    known = {r.whatsapp for r in table["customers"].collect()}
+    new = run.table("customers").join(customers, "id", "left_anti").collect()
+    known = {r.whatsapp for r in customers.collect()}
     assert {r.whatsapp for r in new} == {r.telefone for r in worklist.collect()} - known - {""}
 
 
