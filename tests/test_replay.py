@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 
@@ -132,3 +133,47 @@ def test_identity_groups_are_connected_components(spark, sf001):
     expected = {(k, r): find((k, r)) for k, r, _, _ in recs}
     got = {(r.kind, r.ref): (r.group_kind, r.group_ref) for r in groups.itertuples()}
     assert got == expected
+
+
+def test_hot_phone_is_not_replayed_in_one_task(spark, monkeypatch):
+    # Made-up sign-ups: a third share one phone, some share CPFs with each other or with customers.
+    monkeypatch.setattr(CU, "SEQ_BLOCK", 100)
+    rng = random.Random(2)
+    rows = []
+    for n in range(900):
+        cpf = f"c{rng.randrange(40)}" if rng.random() < 0.1 else f"u{n}"
+        rows.append((n, f"n{n}", cpf, "hot" if n % 3 == 0 else f"p{rng.randrange(700)}", "", "", "on"))
+    signups = pd.DataFrame(rows, columns=["seq", *FIELDS, "lgpd_consent"])
+    people = pd.DataFrame([(i, f"k{i}", f"c{i}" if i % 2 else None, "hot" if i > 17 else f"p{i}", "", "", False)
+                           for i in range(20)], columns=["id", *FIELDS, "lgpd_consent"])
+    customers = CU.conform_customer_table(spark.createDataFrame(people))
+    frame = spark.createDataFrame(signups)
+    _, outcomes = brute_force_signups(people, signups)
+    got = {r.seq: (r.outcome, r.origin, r.ref) for r in CU.replay_signups(customers, frame).collect()}
+    assert got == outcomes
+    led = CU._with_leaders(customers, frame).where("whatsapp = 'hot'")
+    assert led.where("seq = leader").count() < 0.35 * led.count()
+
+
+def test_customer_forms_equal_one_at_a_time(spark):
+    # Made-up forms: many ask for one CPF, some customers get several, some ids are unknown.
+    rng = random.Random(4)
+    for trial in range(4):
+        people = {i: rng.choice([None, f"c{rng.randrange(30)}", f"d{i}"]) for i in range(25)}
+        forms = [(n, rng.choice([None, "hot", "hot", f"c{rng.randrange(60)}", f"x{n}"]),
+                  rng.choice([None, str(rng.randrange(30)), str(rng.randrange(30)), "abc"])) for n in range(60 if trial else 300)]
+        now, expected = {("existing", i): c for i, c in people.items()}, {}
+        for seq, cpf, target in forms:
+            key = ("inserted", seq) if target is None else ("existing", int(target) if target.isdigit() else -1)
+            if target is not None and key not in now:
+                expected[seq] = ("unknown id", None)
+            elif cpf is not None and any(c == cpf for k, c in now.items() if k != key):
+                expected[seq] = ("cpf already registered", None)
+            else:
+                now[key] = cpf
+                expected[seq] = ("applied", key)
+        customers = spark.createDataFrame(list(people.items()), "id bigint, cpf string")
+        edits = spark.createDataFrame([(s, c, t, int(t) if t and t.isdigit() else None) for s, c, t in forms],
+                                      "seq bigint, cpf string, raw_id string, target_id bigint")
+        got = {r.seq: (r.outcome, r.origin and (r.origin, r.ref)) for r in CU.replay_customer_edits(customers, edits).collect()}
+        assert got == expected
