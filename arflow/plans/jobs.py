@@ -493,7 +493,7 @@ def ingest_receivable_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_requests(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Run the change stream over ``change_requests`` and return the final client_data."""
     root = state_root or fresh_path(spark, "change-stream")
-    query = SC.start_change_stream(spark, table_path(data_dir, "change_requests"), root)
+    query = SC.start_change_stream(spark, table_path(data_dir, "change_requests"), root, data_dir=data_dir)
     query.awaitTermination()
     return SC.current_client_data(spark, _t(spark, data_dir, "client_data"), root)
 

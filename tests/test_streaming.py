@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arflow.operators import activity as A
 from arflow.operators import merge as M
+from arflow.plans import state
 from arflow.schemas import CHANGE_REQUESTS_SCHEMA
 from arflow.sources import changes as CH
 from arflow.streaming import changes as SC
@@ -91,3 +92,31 @@ def test_late_requests_leave_ids_as_they_are(spark, sf0001):
     for old, new, added in zip(before, after, ("new2", "new4")):
         assert len(old) == 2 and new.items() >= old.items()
         assert new.keys() - old.keys() == {added} and len(set(new.values())) == 3
+
+
+def test_small_batches_rewrite_few_parts_and_repeats_apply_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(state, "PACK", 3)
+    requests = spark.read.parquet(f"{sf0001}/change_requests.parquet").dropDuplicates(["seq"])
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+
+    def arrive(df):
+        df.coalesce(1).write.mode("append").parquet(landing)
+        SC.start_change_stream(spark, landing, root, data_dir=sf0001).awaitTermination()
+        return state.StateRun(spark, sf0001, root)
+
+    first = arrive(requests)
+    one = requests.where("endpoint = '/cobranca/obs' AND payload LIKE '{%}'").limit(1)
+    new = [one.withColumn("seq", F.lit(10**6 + n).cast("bigint")) for n in range(4)]
+    before = first
+    for request in new:
+        after = arrive(request)
+        old, now = (r.start["invoice_winners"]["parts"] for r in (before, after))
+        assert len(old) > 10 and sum(old[p] != now[p] for p in old) == 1
+        before = after
+    again = arrive(requests.unionByName(new[0]))  # everything is delivered once more
+    assert again.start == before.start
+    events = SC.stream_audit_rows(spark, root)
+    log, base = again.table("action_logs"), spark.read.parquet(f"{sf0001}/action_logs.parquet")
+    assert events.select("seq", "action_type").distinct().count() == events.count() == log.count() - base.count()
+    assert log.select("id").distinct().count() == log.count()
+    assert any("packed" in path for path in again.start["action_logs"]["added"])
