@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arflow.operators.common import global_position
-from arflow.schemas import ACTION_CRM_MESSAGE, ACTION_CRM_NOTE, ACTION_MESSAGE, SYSTEM_USER
+from arflow.schemas import ACTION_CRM_MESSAGE, ACTION_CRM_NOTE, ACTION_MESSAGE, ACTION_SYSTEM, SYSTEM_USER
 
 ROLES = ["venda", "cobranca", "admin"]
 SALES_ACTIONS = [ACTION_CRM_MESSAGE, ACTION_CRM_NOTE]
@@ -247,3 +247,10 @@ def numbered_events(events: DataFrame) -> tuple[DataFrame, int]:
     numbered = global_position(events, order, "id").select(
         "id", "timestamp", "action_type", "details", "client_phone", "client_name", "username")
     return numbered, numbered.count()
+
+
+def system_event(spark: SparkSession, details: str, at: dt.datetime) -> DataFrame:
+    """One audit row that no user caused."""
+    return spark.createDataFrame([(at, ACTION_SYSTEM, details, None, None, SYSTEM_USER)],
+                                 "timestamp timestamp_ntz, action_type string, details string, client_phone string, "
+                                 "client_name string, username string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,24 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """What each table holds: ``table_name``, ``columns`` with their types, ``rows`` and a ``digest`` of all rows.
+
+    Two tables of equal columns have equal digests if they hold the same rows, each as often, in any order.
+    NULL and '' differ. Every row gives two 64-bit hashes, which are added up.
+    """
+    parts = []
+    for name, df in tables.items():
+        # Spark's hash passes over NULLs, so whether a value is one is hashed beside it.
+        values = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+        sums = [F.sum(F.xxhash64(F.lit(n), *values).cast("decimal(38,0)")) for n in (1, 2)]
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), F.concat_ws(":", *sums).alias("digest")).select(
+            F.lit(name).alias("table_name"), F.lit(df.schema.simpleString()).alias("columns"), "rows", "digest"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def snapshot_tables(tables: dict[str, DataFrame], target: str) -> tuple[str, DataFrame]:
-    """Write every table under a new stamped folder below ``target``; never overwrite.
+    """Write every table, and its ``contents``, under a new stamped folder below ``target``; never overwrite.
 
     Returns the snapshot folder and, per table, the row count of the copy as
     read back, so a partial copy cannot go unnoticed.
@@ -70,12 +87,10 @@ def snapshot_tables(tables: dict[str, DataFrame], target: str) -> tuple[str, Dat
     folder = f"{target.rstrip('/')}/snapshot-{stamp}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    restored = restore_tables(spark, folder, list(tables))
-    counts = None
-    for name, df in restored.items():
-        c = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return folder, counts
+    contents(tables).write.parquet(f"{folder}/contents.parquet")
+    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in restore_tables(spark, folder, list(tables)).items()]
+    return folder, reduce(DataFrame.unionByName, counts)
 
 
 def restore_tables(spark: SparkSession, folder: str, names: list[str] = STATE_TABLES) -> dict[str, DataFrame]:

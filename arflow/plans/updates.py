@@ -20,6 +20,7 @@ from arflow.operators import customers as CU
 from arflow.operators import merge as M
 from arflow.operators import receivables as R
 from arflow.operators import settings as ST
+from arflow.operators import upkeep as UP
 from arflow.plans import ingest as IN
 from arflow.plans import jobs
 from arflow.plans.state import StateRun
@@ -241,6 +242,28 @@ def ingest_contact_exports(spark: SparkSession, data_dir: str, target: str | Non
         return run.save("contact_rows", rows)
 
 
+# -------------------------------------------------------------------- snapshots
+
+def restore_snapshot(spark: SparkSession, data_dir: str | None, target: str, folder: str,
+                     now: dt.datetime | None = None) -> DataFrame:
+    """Put the tables of the snapshot in ``folder`` in force under ``target``, or none of them.
+
+    The tables are copied first, and the copies are held against what the snapshot held when it
+    was taken. Returns ``table_name``, ``rows`` found, ``sound`` and ``restored`` for each. Only if all are sound do
+    they come into force, with a row in the audit log; otherwise nothing changes.
+    """
+    run = StateRun(spark, data_dir, target)
+    copies = {name: run.save(name, df) for name, df in UP.restore_tables(spark, folder).items()}
+    saved = spark.read.parquet(f"{folder}/contents.parquet").drop("rows")
+    found = UP.contents(copies).join(saved.withColumn("_same", F.lit(True)), ["table_name", "columns", "digest"], "left")
+    report = written(found.select("table_name", "rows", F.col("_same").isNotNull().alias("sound")), "restore")
+    restored = report.where("NOT sound").isEmpty()
+    if restored:
+        run.log(A.system_event(spark, "Restauração do sistema concluída.", now or dt.datetime.now()))
+        run.commit()
+    return report.withColumn("restored", F.lit(restored))
+
+
 # ------------------------------------------------------------------ all at once
 
 def _top_id(customers: DataFrame) -> int:

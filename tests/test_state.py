@@ -113,3 +113,32 @@ def test_all_state_equals_one_change_at_a_time(spark, request, tmp_path, folder)
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(repr(tuple(p[c] for c in got.columns)) for p in expected)
     again = updates.update_all_state(spark, data, str(tmp_path))
     assert again.where("origin <> 'existing'").isEmpty() and again.count() == len(expected)
+
+
+def test_contents_tell_any_change_of_rows(spark):
+    from arflow.operators.upkeep import contents
+
+    def digest(rows, columns="a string, b string"):
+        (found,) = contents({"t": spark.createDataFrame(rows, columns).repartition(3)}).collect()
+        return found.columns, found.digest
+    base = [("x", None), ("x", None), (None, "x"), ("", "y")]
+    assert digest(base) == digest(base[::-1])
+    changed = [base[:-1], base + base[:1], [("x", None), (None, "x"), (None, "x"), ("", "y")],
+               [*base[:-1], (None, "y")], [*base[:-1], ("", "z")], [("x", ""), *base[1:]], []]
+    assert len({digest(base), *map(digest, changed), digest(base, "a string, c string")}) == len(changed) + 2
+
+
+def test_a_restored_snapshot_is_what_later_jobs_read(spark, sf0001, tmp_path):
+    from arflow.operators.upkeep import STATE_TABLES, snapshot_tables
+
+    root = str(tmp_path / "state")
+    first = {name: read_state(spark, root, name, sf0001) for name in STATE_TABLES}
+    folder, _ = snapshot_tables(first, str(tmp_path))
+    updates.apply_funnel_changes(spark, sf0001, root)
+    used = read_state(spark, root, "action_logs").agg(F.max("id")).first()[0]
+    assert updates.restore_snapshot(spark, sf0001, root, folder).where("restored").count() == 5
+    for name in ("customers", "crm_data"):
+        now = read_state(spark, root, name)
+        assert now.exceptAll(first[name]).isEmpty() and now.count() == first[name].count()
+    (new,) = read_state(spark, root, "action_logs").join(first["action_logs"], "id", "left_anti").collect()
+    assert new.id == used + 1 and new.details == "Restauração do sistema concluída."
