@@ -33,6 +33,7 @@ from arflow.sources.tables import fresh_path, read_table, table_path, written
 from arflow.streaming import changes as SC
 from arflow.streaming import funnel as SF
 from arflow.streaming import scores as SS
+from arflow.streaming import uploads as SU
 
 AS_OF = dt.date(2024, 1, 20)
 
@@ -516,3 +517,10 @@ def stream_funnel_board(spark: SparkSession, data_dir: str, state_root: str | No
     contacts, crm_data = written(phones, "contact-phones"), _t(spark, data_dir, "crm_data")
     SF.start_funnel_board(spark, table_path(data_dir, "change_requests"), contacts, crm_data, root).awaitTermination()
     return SF.current_board(spark, contacts, crm_data, root)
+
+
+def stream_uploads(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Run the upload stream over ``export_files`` and return what it knows of every receivables upload."""
+    root = state_root or fresh_path(spark, "upload-stream")
+    SU.start_upload_stream(spark, table_path(data_dir, "export_files"), root).awaitTermination()
+    return SU.uploads(spark, root)

@@ -210,3 +210,28 @@ def test_latest_upload(spark, sf001):
     expected = {k: g.sort_values(["modification_time", "path"]).path.iloc[-1] for k, g in files.groupby("kind")}
     got = {r.kind: r.path for r in jobs.latest_upload(spark, sf001).collect()}
     assert got == expected
+
+
+def test_uploads_are_taken_in_once(spark, sf001, tmp_path):
+    from arflow.streaming import uploads as SU
+
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    files = spark.read.parquet(os.path.join(sf001, "export_files.parquet"))
+    half = F.crc32(F.col("path").cast("binary")) % 2
+    for part in (1, 0, 0):  # the last delivery brings the same uploads again
+        files.where(half == part).coalesce(2).write.mode("append").parquet(landing)
+        SU.start_upload_stream(spark, landing, root, max_files_per_trigger=1).awaitTermination()
+    got = {r.path: r for r in SU.uploads(spark, root).collect()}
+    assert len(got) == SU.uploads(spark, root).count()
+    found = EX.scan_exports(files).collect()
+    problems = {r.path: r.status for r in found if r.line == 0}
+    assert got.keys() == problems.keys()
+    values = [r for r in found if r.line > 0 and (r.reader != "workbook" or any(r[c] for c in EX.STANDARD_COLUMNS))]
+    for path, r in got.items():
+        assert r.rows == sum(v.path == path for v in values)
+        known = problems[path].removeprefix("missing column ")
+        assert r.problem == (None if known == "ok" else known if known in EX.STANDARD_COLUMNS else "unreadable")
+    newest = [r.path for r in jobs.latest_upload(spark, sf001).collect() if r.kind == "receber"]
+    assert [path for path, r in got.items() if r.is_current] == newest
+    stored = SU.StateRun(spark, None, root).table("upload_rows")
+    assert stored.count() == stored.select("path", "line").distinct().count() == len(values)
