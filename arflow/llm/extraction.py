@@ -32,23 +32,39 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ELEMENTS = {"article": 4.0, "main": 3.0, "p": 0.7, "h1": 1.0, "h2": 0.5, "h3": 0.5, "blockquote": 0.5, "pre": 0.5,
             "nav": -14.0, "footer": -14.0, "aside": -14.0, "menu": -14.0, "dialog": -14.0,
             "header": -5.0}
+#: Parts of class names and ids that tell of anything but the article.
 NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|"
-    r"masthead|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|"
-    r"social|related|recommend\w*|comments?|commentlist|repl(?:y|ies)|disqus|respond|pagination|pager|toolbar|"
-    r"copyright|legal|disclaimer|search)(?:$|[\s_-])", re.I)
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|masthead|cookies?|"
+    r"consent|notice|alert|popup|modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|social|related|"
+    r"recommend\w*|comments?|commentlist|reply|replies|disqus|respond|pagination|pager|toolbar|copyright|legal|"
+    r"disclaimer|search", re.I)
+#: First and last parts of names that say how a page is laid out, not what an element holds.
+LAYOUT_FIRST = frozenset("has no with without is are js show hide".split())
+LAYOUT_LAST = frozenset("fixed sticky open opened closed active enabled disabled visible hidden on off".split())
+_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
+#: Elements whose ids are targets of links and name the text itself.
+TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd figure blockquote pre table".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 NAMED, SMOOTH_NEXT, SMOOTH_PARENT, UNIT = -14.0, 0.6, 0.4, 1000
-#: Of text in a form, unless the form encloses an article or this share of all text that nothing else speaks against.
-FORM, WHOLE_PAGE = -14.0, 0.9
+#: Of text in a doubtful element, unless it holds the article or this share of all text that nothing else speaks against.
+DOUBTFUL, WHOLE_PAGE = -14.0, 0.9
 #: Of text outside the article on pages that mark one.
 OUTSIDE = -4.0
 
 
+def names_boilerplate(name: str) -> bool:
+    """Whether one whole class name or id starts or ends with a word for what is no article."""
+    parts = [p for p in _PARTS.split(name) if p]
+    if not parts or parts[0].lower() in LAYOUT_FIRST or parts[-1].lower() in LAYOUT_LAST:
+        return False
+    return bool(NAMES.fullmatch(parts[0]) or NAMES.fullmatch(parts[-1]))
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, log-odds, parent element, whether in an article, forms around it) of each block, in page order.
+    """Collects (text, log-odds, parent element, whether in an article, doubtful elements around it) of each block, in page order.
 
-    The log-odds leave out the forms, which can be judged only when the whole page is known.
+    Doubtful are forms and elements whose names tell of boilerplate. The log-odds leave them
+    out, as they can be judged only when the whole page is known.
     """
 
     def __init__(self) -> None:
@@ -56,12 +72,14 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]  # element, log-odds so far, number
         self.blocks: list[tuple[str, float, int, bool, list[int]]] = []
         self.around_article: set[int] = set()
+        self.around_first: set[int] | None = None
+        self.named: set[int] = set()
         self.text: list[str] = []
         self.marked = False
         self.linked = self.count = self.hidden = self.links = 0
 
-    def forms(self) -> list[int]:
-        return [number for name, _, number in self.open if name == "form"]
+    def doubtful(self) -> list[int]:
+        return [number for name, _, number in self.open if name == "form" or number in self.named]
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -71,15 +89,21 @@ class _Blocks(HTMLParser):
             odds = block[1] + min(size, 200) / 200 - 4 * min(self.linked / size, 1)
             inside = any(e[0] in ("article", "main") for e in self.open)
             self.marked |= inside
-            self.blocks.append((text, odds, block[2], inside, self.forms()))
+            self.blocks.append((text, odds, block[2], inside, self.doubtful()))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
             self.close_element("head")  # its end tag may be left out
-        if tag not in INLINE:
+        if self.hidden and self.open[-1][0] != "head":
+            if tag not in VOID:  # all inside a hidden element is hidden and ends no block
+                self.open.append((tag, 0.0, 0))
+                self.hidden += tag in HIDDEN
+                self.links += tag == "a"
+            return
+        if tag not in INLINE and tag not in HIDDEN:
             self.flush()
-            if any(e[0] == "p" for e in self.open[-8:]) and tag not in HIDDEN:
+            if any(e[0] == "p" for e in self.open[-8:]):
                 self.close_element("p")  # a paragraph ends where the next block begins
         elif tag == "br":
             self.text.append(" ")
@@ -89,21 +113,26 @@ class _Blocks(HTMLParser):
         if tag == "header" and any(e[0] == "article" for e in self.open):
             odds -= ELEMENTS["header"]  # the article's own heading
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        if tag not in ("html", "body") and (NAMES.search(names) or given.get("role") in ROLES):
+        names = (given.get("class") or "").split() + ((given.get("id") or "").split() if tag not in TEXT_ELEMENTS else [])
+        self.count += 1
+        if tag not in ("html", "body") and any(map(names_boilerplate, names)):
+            self.named.add(self.count)
+        if tag not in ("html", "body") and given.get("role") in ROLES:
             odds += NAMED
         marked = given.get("role") == "main" or given.get("itemprop") == "articleBody"
         if marked:
             odds += ELEMENTS["main"]
-        if marked or tag in ("article", "main"):
-            self.around_article.update(self.forms())
-        self.count += 1
         self.open.append((tag, odds, self.count))
+        if marked or tag in ("article", "main"):
+            self.around_article.update(number for name, _, number in self.open if name == "form")
+            if self.around_first is None:
+                self.around_first = {number for _, _, number in self.open}
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
+        if not self.hidden and tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML, but it does in drawings
 
     def close_element(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -115,7 +144,7 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN and not self.hidden:
             self.flush()
         self.close_element(tag)
 
@@ -172,15 +201,26 @@ def minimum_cut(source: list[int], sink: list[int], ties: list[tuple[int, int, i
     return closed
 
 
-def _page_forms(page: _Blocks) -> set[int]:
-    """Forms that hold the page itself, as some servers write them, and not fields to fill in."""
+def _around_the_page(page: _Blocks) -> set[int]:
+    """Doubtful elements that hold the page's own text.
+
+    That is a form around an article, as some servers write them, and an element that holds the first
+    article and most text of articles outside other such elements, whatever its name. Where no article is marked, it is any that holds
+    nearly all text.
+    """
     sizes: Counter[int] = Counter()
-    total = 0
-    for text, odds, _, _, forms in page.blocks:
+    in_articles: Counter[int] = Counter()
+    total = marked = 0
+    first = page.around_first or set()
+    for text, odds, _, inside, doubtful in page.blocks:
         if odds > 0:
             total += len(text)
-            sizes.update(dict.fromkeys(forms, len(text)))
-    return page.around_article | {form for form, size in sizes.items() if size >= WHOLE_PAGE * total}
+            sizes.update(dict.fromkeys(doubtful, len(text)))
+            if inside and first.issuperset(doubtful):
+                marked += len(text)
+                in_articles.update(dict.fromkeys(doubtful, len(text)))
+    whole = {e for e, size in sizes.items() if size >= WHOLE_PAGE * total and not (page.marked and e in page.named)}
+    return page.around_article | whole | {e for e in first if 2 * in_articles[e] >= marked > 0}
 
 
 def main_text(html: str | None) -> str:
@@ -189,9 +229,9 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.flush()
-    whole = _page_forms(page)
-    blocks = [(text, odds + (OUTSIDE if page.marked and not inside else 0) + FORM * sum(f not in whole for f in forms),
-               parent) for text, odds, parent, inside, forms in page.blocks]
+    whole = _around_the_page(page)
+    blocks = [(text, odds + (OUTSIDE if page.marked and not inside else 0) + DOUBTFUL * sum(e not in whole for e in doubtful),
+               parent) for text, odds, parent, inside, doubtful in page.blocks]
     softplus = [math.log1p(math.exp(-abs(z))) for _, z, _ in blocks]
     source = [round(UNIT * (s + max(z, 0.0))) for s, (_, z, _) in zip(softplus, blocks)]
     sink = [round(UNIT * (s + max(-z, 0.0))) for s, (_, z, _) in zip(softplus, blocks)]

@@ -12,6 +12,7 @@ All steps are Spark's own functions; texts are not sent to Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -21,6 +22,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arflow.llm.staging import free_name
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -55,6 +58,9 @@ ISSUED_RULES = (
 RULES = BASE_RULES + ISSUED_RULES
 #: Longest list of alternative strings that is followed through an expression.
 _STRINGS = 64
+#: Matches of one text are worked on in blocks of so many.
+BLOCK = 256
+_SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 Query = list[frozenset[str]]
 
@@ -123,56 +129,111 @@ def _asks(query: Query, held: Column) -> Column:
     return reduce(Column.__and__, [reduce(Column.__or__, [every(s) for s in sorted(group)]) for group in query])
 
 
-def _matches(rule: SecretRule, order: int) -> Column:
-    """Matches of ``rule`` in ``text`` as (start, kind's order, end), leftmost first, never overlapping."""
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK``.
+
+    Appending to an array copies it, so what is built up item by item is built in blocks: with n
+    items, nothing takes more than about n * sqrt(n) steps.
+    """
+    count = F.floor((F.size(items) - 1) / BLOCK)
+    return F.when(F.size(items) > 0, F.transform(
+        F.sequence(F.lit(0), count.cast("int")), lambda b: F.slice(items, b * BLOCK + 1, F.lit(BLOCK))))
+
+
+def _carried(blocks: Column, total: Callable[[Column], Column], add: Callable[[Column, Column], Column]) -> Column:
+    """For each block what the blocks before it add up to, from 0."""
+    def step(seen: Column, block: Column) -> Column:
+        return F.struct(add(seen["at"], block).alias("at"), F.array_append(seen["before"], seen["at"]).alias("before"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+    return F.aggregate(F.transform(blocks, total), start, step, lambda seen: seen["before"])
+
+
+def _parts(rule: SecretRule) -> Column:
+    """``text`` as pieces in order: what comes before a match of ``rule``, the match, and the part of it that counts."""
     pattern = F.lit(rule.pattern)
-    gaps = F.split("text", rule.pattern, -1)
-    parts = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"))
-    none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
+    return F.arrays_zip(F.split("text", rule.pattern, -1).alias("gap"),
+                        F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
+                        F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"))
+
+
+def _matches(parts: Column, least: int, order: int) -> Column:
+    """Matches among ``parts`` as (start, kind's order, end), leftmost first, never overlapping."""
+    def size(part: Column) -> Column:
+        return F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
 
     def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"))
-        counts = F.coalesce(F.length(part["value"]) >= rule.least, F.lit(False))
+        end = seen["at"] + size(part)
+        span = F.struct((seen["at"] + F.length(part["gap"])).alias("start"), F.lit(order).alias("kind"), end.alias("end"))
+        counts = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
         return F.struct(end.alias("at"), F.when(counts, F.array_append(seen["spans"], span))
                         .otherwise(seen["spans"]).alias("spans"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
+    none = F.array().cast(_SPANS)
+    blocks = _in_blocks(parts)
+    before = _carried(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, part: n + size(part)), lambda a, b: a + b)
+    found = F.zip_with(blocks, before, lambda block, at: F.aggregate(
+        block, F.struct(at.alias("at"), none.alias("spans")), step, lambda seen: seen["spans"]))
+    return F.coalesce(F.flatten(found), none)
 
 
-def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES, into: str = "secrets") -> DataFrame:
     """Add ``secrets``: every match of every rule in the whole text, by start, then in the order of the rules.
 
     Each has ``kind``, ``start`` and ``end`` (code points, end exclusive). Matches of
     one rule never overlap, those of different rules may. A null or empty text has
     none. Rows without ``doc_id``, which no posting can name, are searched with every
-    rule; rows that share a ``doc_id`` are searched if one of them is a candidate. A
-    column named ``secrets`` is replaced, all others are kept.
+    rule; rows that share a ``doc_id`` are searched if one of them is a candidate. The
+    new column is called ``into``. One of that name is replaced, all others are kept.
     """
     asked = {rule.kind: required_strings(rule.pattern) for rule in rules}
     wanted = {t for query in asked.values() for group in query for s in group for t in trigrams(s)}
     indexed = [rule.kind for rule in rules if asked[rule.kind]]
+    kinds_column, parts_column = free_name(documents, "kinds"), free_name(documents, "parts")
     searched = documents
     if indexed:
         held = trigram_index(documents, wanted).groupBy("doc_id").agg(F.collect_set("trigram").alias("_held"))
         kinds = F.array_compact(F.array(*[F.when(_asks(asked[k], F.col("_held")), F.lit(k)) for k in indexed]))
-        candidates = held.select("doc_id", kinds.alias("_kinds")).where(F.size("_kinds") > 0)
+        candidates = held.select("doc_id", kinds.alias(kinds_column)).where(F.size(kinds_column) > 0)
         searched = documents.join(candidates, "doc_id", "left")
-    none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
-    spans = []
-    for order, rule in enumerate(rules):
+    parts = []
+    for rule in rules:
+        may = F.lit(True)
         if rule.kind in indexed:
-            may = F.coalesce(F.array_contains("_kinds", rule.kind), F.col("doc_id").isNull())
-        else:
-            may = F.lit(True)
-        spans.append(F.when(may & F.col("text").rlike(rule.pattern), _matches(rule, order)).otherwise(none))
+            may = F.coalesce(F.array_contains(kinds_column, rule.kind), F.col("doc_id").isNull())
+        parts.append(F.when(may & F.col("text").rlike(rule.pattern), _parts(rule)).alias(f"p{len(parts)}"))
+    # A column of its own, so that each text is searched once.
+    searched = searched.select(*[F.col(f"`{c}`") for c in documents.columns], F.struct(*parts).alias(parts_column))
+    spans = [_matches(F.col(parts_column)[f"p{i}"], rule.least, i) for i, rule in enumerate(rules)]
     names = F.array(*[F.lit(rule.kind) for rule in rules])
     secrets = F.transform(F.array_sort(F.concat(*spans)), lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    others = [F.col(f"`{c}`") for c in documents.columns if c != "secrets"]
-    return searched.select(*others, secrets.alias("secrets"))
+    others = [F.col(f"`{c}`") for c in documents.columns if c != into]
+    return searched.select(*others, secrets.alias(into))
+
+
+def _masked(spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each of the spans, which come by start; overlapping ones are one."""
+    blocks = _in_blocks(spans)
+    reach = _carried(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])), F.greatest)
+    # Every block gets its own stretch of the text, in which a place is found quickly.
+    stretches = F.zip_with(blocks, reach, lambda block, at: F.struct(
+        block.alias("spans"), at.alias("from"),
+        F.substring(F.col("text"), at + 1, F.greatest(F.element_at(block, -1)["start"] - at, F.lit(0))).alias("text")))
+
+    def cut(stretch: Column) -> Column:
+        def step(seen: Column, span: Column) -> Column:
+            kept = F.substring(stretch["text"], seen["at"] - stretch["from"] + 1,
+                               F.greatest(span["start"] - seen["at"], F.lit(0)))
+            return F.struct(F.greatest(seen["at"], span["end"]).alias("at"),
+                            F.when(span["start"] >= seen["at"], F.concat(seen["out"], F.array(kept, F.lit(mask))))
+                            .otherwise(seen["out"]).alias("out"))
+
+        start = F.struct(stretch["from"].alias("at"), F.array().cast("array<string>").alias("out"))
+        return F.aggregate(stretch["spans"], start, step, lambda seen: F.array_join(seen["out"], ""))
+
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.concat(F.array_join(F.transform(stretches, cut), ""), F.substring(F.col("text"), last + 1, F.length("text")))
 
 
 def mask_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
@@ -180,26 +241,16 @@ def mask_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = RULES, ma
 
     Overlapping secrets are replaced as one. ``n_chars``, if there is one, follows the new text.
     """
-    found = find_secrets(documents, rules)
-
-    def step(seen: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), seen["at"] + 1, F.greatest(span["start"] - seen["at"], F.lit(0)))
-        new = span["start"] >= seen["at"]
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(seen["out"], F.array(kept, F.lit(mask))))
-                        .otherwise(seen["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    text = F.aggregate("secrets", start, step, lambda seen: F.concat(
-        F.array_join(seen["out"], ""), F.substring(F.col("text"), seen["at"] + 1, F.length("text"))))
-    clean = F.when(F.size("secrets") > 0, text).otherwise(F.col("text"))
+    spans, masked = free_name(documents, "secrets"), free_name(documents, "masked")
+    found = find_secrets(documents, rules, spans).withColumn(
+        masked, F.when(F.size(spans) > 0, _masked(F.col(spans), mask)).otherwise(F.col("text")))
     columns = []
     for c in documents.columns:
         if c == "text":
-            columns.append(clean.alias("text"))
+            columns.append(F.col(masked).alias("text"))
         elif c == "n_chars":
-            size = F.length(clean).cast(documents.schema[c].dataType)
-            columns.append(F.when(F.size("secrets") > 0, size).otherwise(F.col(c)).alias(c))
+            size = F.length(masked).cast(documents.schema[c].dataType)
+            columns.append(F.when(F.size(spans) > 0, size).otherwise(F.col(c)).alias(c))
         else:
             columns.append(F.col(f"`{c}`"))
     return found.select(*columns)
