@@ -14,6 +14,7 @@ are searched, long ones in overlapping windows of bounded size.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arflow.llm.staging import free_name
+
 Q = 8
 BLOCK_CHARS = 1_000_000
 WINDOW = 1 << 20
@@ -185,8 +188,12 @@ class PassageIndex:
             part = codes[begin:begin + WINDOW + self.longest]
             found += [(i, s + begin, e + begin, c) for i, s, e, c in self._search(part)]
         kept: list[tuple[int, int, int, int]] = []
+        taken: dict[int, list[tuple[int, int]]] = {}  # of each passage, by start; never overlapping
         for i, s, e, c in sorted(found, key=lambda m: (m[0], m[3], m[1])):
-            if not any(k[0] == i and s < k[2] and k[1] < e for k in kept[-64:]):
+            own = taken.setdefault(i, [])
+            at = bisect(own, (s, e))
+            if (not at or own[at - 1][1] <= s) and (at == len(own) or own[at][0] >= e):
+                own.insert(at, (s, e))
                 kept.append((i, s, e, c))
         return [(self.ids[i], int(places[s]), int(places[e - 1]) + 1, c)
                 for i, s, e, c in sorted(kept, key=lambda m: (m[1], m[0]))]
@@ -204,7 +211,7 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: float = 0.1) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: float = 0.1, into: str = "leaks") -> DataFrame:
     """Add ``leaks``: the benchmark passages that each whole text holds.
 
     ``benchmark`` has ``item_id`` and ``text``. A passage counts as found within
@@ -212,7 +219,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: fl
     Each leak has ``item_id``, ``start`` and ``end`` (code points, end exclusive)
     and ``edits``. A null or empty text has none; passages shorter than eight
     characters are not searched for; equal passages are found under their
-    smallest id. A column named ``leaks`` is replaced, all others are kept.
+    smallest id. The new column is called ``into``. One of that name is replaced,
+    all others are kept.
     """
     def search(items: list[tuple[int, str]]):
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -224,10 +232,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: fl
         return F.pandas_udf(run, _MATCHES)
 
     found = [search(block)("text") for block in _benchmark_blocks(benchmark)]
-    return documents.withColumn("leaks", F.concat(*found))
+    return documents.withColumn(into, F.concat(*found))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.1) -> DataFrame:
     """The documents that hold no benchmark passage, with their own columns."""
-    return find_benchmark_passages(documents, benchmark, rate).where(F.size("leaks") == 0).select(
+    leaks = free_name(documents, "leaks")
+    return find_benchmark_passages(documents, benchmark, rate, leaks).where(F.size(leaks) == 0).select(
         *[F.col(f"`{c}`") for c in documents.columns])

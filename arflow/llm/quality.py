@@ -78,14 +78,16 @@ def _encode_block(words: list[bytes], text: bytes) -> np.ndarray:
 def encode_passages(text: str | None) -> Iterator[np.ndarray]:
     """Feature rows of every passage of ``text``, ``BLOCK`` passages at a time; none for a blank text."""
     data = (text or "").encode("utf-8", "replace")
-    words = data.split()
-    if len(words) <= BLOCK * PASSAGE_WORDS:
+    words, size = data.split(), BLOCK * PASSAGE_WORDS
+    cuts = [0, len(data)]
+    if len(words) > size:
+        blank = np.isin(np.frombuffer(data, np.uint8), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+        starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
+        cuts[1:1] = starts[size::size].tolist()
+    for i, (begin, end) in enumerate(zip(cuts, cuts[1:])):
         if words:
-            yield _encode_block(words, data)
-        return
-    for i in range(0, len(words), BLOCK * PASSAGE_WORDS):
-        part = words[i:i + BLOCK * PASSAGE_WORDS]
-        yield _encode_block(part, b" ".join(part))
+            # Groups of three characters reach two beyond the block.
+            yield _encode_block(words[i * size:(i + 1) * size], data[begin:end + 2])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -164,18 +166,16 @@ def fit_bags(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch
     return QualityModel(w, prior)
 
 
-def fit_quality_model(labelled: DataFrame, max_documents: int = 4000, max_passages: int = 16) -> QualityModel:
+def fit_quality_model(labelled: DataFrame, max_documents: int = 4000) -> QualityModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``quality`` 0 or 1).
 
-    Takes the ``max_documents`` rows with the smallest hash of ``doc_id``, and
-    ``max_passages`` evenly spread passages of each; rows without a label are
-    left out. Only their features, some kilobytes a document, reach the driver.
+    Takes the ``max_documents`` rows with the smallest hash of ``doc_id``, each whole; rows
+    without a label are left out. Only their features, about a kilobyte for
+    every 64 words, reach the driver.
     """
     def features(texts: pd.Series) -> pd.Series:
         def bag(text: str | None) -> bytes:
             rows = np.concatenate([np.zeros((0, FEATURES), np.float32), *encode_passages(text)])
-            if len(rows) > max_passages:
-                rows = rows[np.linspace(0, len(rows) - 1, max_passages).astype(int)]
             return rows.astype(np.float16).tobytes()
         return texts.map(bag, na_action=None)
 

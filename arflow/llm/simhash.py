@@ -178,11 +178,12 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3
     """One document of each group of near-duplicates: that with the smallest ``doc_id``.
 
     If rows repeat that ``doc_id``, or no document of the group has one, one of
-    them stays. Columns named ``fp`` and ``_row`` are not supported, all others are kept.
+    them stays. All columns are kept.
     """
-    marked = staged(_with_fingerprints(documents, shingle).withColumn("_row", F.monotonically_increasing_id()),
+    whole = documents.select(F.struct("*").alias("document"), "doc_id", "text")
+    marked = staged(_with_fingerprints(whole, shingle).drop("text").withColumn("_row", F.monotonically_increasing_id()),
                     "fingerprinted")
     rows = marked.select("_row", "doc_id", "fp")
     kept = (rows.join(_fingerprint_groups(rows, radius), "fp")
             .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("_row").alias("_row")))
-    return marked.join(kept.select("_row"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
+    return marked.join(kept.select("_row"), "_row", "left_semi").select("document.*")

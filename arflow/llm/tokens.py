@@ -37,13 +37,13 @@ class WordTokenizer:
     For tokenizers that drop white space and treat each word alone, the ids of a
     text are those of its blank-separated pieces in a row, so each piece is
     encoded once and remembered; the memory is emptied at ``capacity`` pieces.
-    Other tokenizers encode every text as a whole. The names of special tokens
-    in a text are ordinary text.
+    Other tokenizers encode every text as a whole, as do texts that may hold the
+    name of a special token, which becomes that token.
     """
 
     def __init__(self, path: str, capacity: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.capacity = capacity
         rule = _split_rule(path)
         self.find = regex.compile(rule).findall if rule else None
@@ -78,7 +78,8 @@ class WordTokenizer:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self.find is None:
+        low = text.lower()
+        if self.find is None or any(name in low for name in self.special):
             return self._whole(text)
         if len(self.pieces) > self.capacity:
             self.pieces.clear()

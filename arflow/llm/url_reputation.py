@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arflow.llm.staging import staged
+from arflow.llm.staging import free_name, staged
 
 #: Suffixes of two labels under which names are registered.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp", "co.nz", "co.za", "co.in", "com.mx")
@@ -138,7 +138,8 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: tuple[UrlRule, ..
     nearest = F.coalesce("_host", "_domain", "_suffix")
     judged_hosts = staged(hosts.select("host", nearest.alias("_own")).select("host", "_own.*"), "judged-hosts")
     clean = pages.drop("bad_share", "bad_at_least", "host", "path", "rule", "verdict")
-    judged = with_host_and_path(clean).join(judged_hosts, "host", "left").withColumn("_rule", _rule_for_url(rules))
+    found = free_name(clean, "found")
+    judged = with_host_and_path(clean).join(judged_hosts, "host", "left").withColumn(found, _rule_for_url(rules))
     method = F.when(F.col("bad_at_least") > limit, "block").otherwise("allow")
-    return judged.select(*[F.col(f"`{c}`") for c in clean.columns], "host", "path", F.col("_rule.rule").alias("rule"),
-                         F.coalesce("_rule.verdict", method).alias("verdict"), "bad_share")
+    return judged.select(*[F.col(f"`{c}`") for c in clean.columns], "host", "path", F.col(f"{found}.rule").alias("rule"),
+                         F.coalesce(f"{found}.verdict", method).alias("verdict"), "bad_share")

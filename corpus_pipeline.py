@@ -8,6 +8,7 @@ benchmark passages go, secrets are masked, and the rest is packed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arflow.llm.decontamination import remove_contaminated
 from arflow.llm.jobs import quality_model, word_tokenizer
@@ -21,8 +22,8 @@ from arflow.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model of the folder's labels does not reject."""
-    scored = score_quality(docs, quality_model(spark, sf_dir))
-    return scored.where("predicted = 1").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return score_quality(whole, quality_model(spark, sf_dir)).where("predicted = 1").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
