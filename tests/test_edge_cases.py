@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from arflow.functions.identifiers import cpf_display, mask_cpf, phone_display
 from arflow.functions.phones import with_clean_phone
 from arflow.functions.text import percent_encode, render_template, strip_ws
 from arflow.operators import crm, merge, receivables
+from arflow.plans import jobs
 
 AS_OF = dt.date(2024, 1, 20)
 
@@ -170,3 +172,49 @@ def test_audit_log_ids_follow_time_then_seq(spark):
         "seq long, timestamp timestamp_ntz, action_type string, details string, client_phone string, username string")
     rows, n = activity.numbered_events(events)
     assert n == 3 and [(r.id, r.details) for r in rows.orderBy("id").collect()] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_crm_cards_hold_state_labels_and_messages(spark):
+    contacts = spark.createDataFrame(
+        [(1, "  Ana ", "Souza", "(11) 98765-4321", "05/03/1990", "10/12/2023", "F", "3000"),
+         (2, "Bia {nascimento}", None, "3234-5678", "x", None, None, None),
+         (3, None, " ", "11987654321", None, None, "F", None), (4, "Caio", None, None, None, None, None, None)],
+        "row_id long, NOME string, SOBRENOME string, TELEFONE1 string, NASCIMENTO string, ULTCOMPRA string, "
+        "SEXO string, LIMITE string")
+    state = spark.createDataFrame([("5511987654321", "2 - Nutrição", None)],
+                                  "telefone string, status_crm string, observacao string")
+    settings = spark.createDataFrame([("crm_msg_oferta", "{nome}: {ultcompra} & {nascimento}"), ("crm_msg_nutricao", None)],
+                                     "key string, value string")
+    ana, bia = crm.crm_cards(contacts, state, settings, AS_OF).orderBy("row_id").collect()
+    assert (ana.nome, ana.telefone, ana.is_whatsapp, ana.sexo, ana.limite) == ("Ana Souza", "5511987654321", True, "F", "3000")
+    assert (ana.obs_salva, ana.status_crm, bia.obs_salva, bia.status_crm) == ("", "2 - Nutrição", "", "")
+    assert (bia.nome, bia.telefone, bia.is_whatsapp, bia.limite) == ("Bia {nascimento}", "551932345678", False, "")
+    codes = {"aquisicao", "nutricao", "oferta", "posvenda", "recuperacao", "aniversario"}
+    assert set(ana.mensagens) == set(bia.mensagens) == codes
+    assert ana.mensagens["oferta"].texto == f"Ana Souza: {ana.ultcompra} & {ana.nascimento}"
+    assert "2023" in ana.ultcompra and "05" in ana.nascimento
+    assert bia.mensagens["oferta"].texto == f"Bia {{nascimento}}: {bia.ultcompra} & {bia.nascimento}"
+    assert {ana.mensagens[c].texto for c in codes - {"oferta"}} == {"Olá Ana Souza!"}
+    assert "5511987654321" in ana.mensagens["nutricao"].url and ana.mensagens["nutricao"].url.endswith("Ol%C3%A1%20Ana%20Souza%21")
+    assert {m.url for m in bia.mensagens.values()} == {""}
+
+
+def test_worklist_estimates_lie_near_the_exact_values(spark, sf001):
+    exact = {}
+    for r in jobs.collections_worklist(spark, sf001).select("group_key", "telefone", "dias").collect():
+        exact.setdefault(r.group_key, []).append((r.telefone, r.dias))
+    debtors = {r.group_key: r.debtors_estimate for r in jobs.approx_distinct_debtors(spark, sf001).collect()}
+    late = {r.group_key: r for r in jobs.approx_days_late_quantiles(spark, sf001).collect()}
+    assert set(debtors) == set(late) == {"lembrete", "hoje", "atraso_leve", "atraso_grave"}
+    for key in debtors:
+        rows = exact.get(key, [])
+        n = len({phone for phone, _ in rows})
+        assert abs(debtors[key] - n) <= 0.05 * n
+        days = sorted(d for _, d in rows)
+        for share, value in ((0.5, late[key].p50), (0.9, late[key].p90)):
+            if not days:
+                assert value is None
+                continue
+            low, high = bisect_left(days, value), bisect_right(days, value)
+            slack = max(0.01 * len(days), 1)
+            assert low < high and low + 1 - slack <= share * len(days) <= high + slack
