@@ -6,6 +6,7 @@ within ``e`` diagonals of each other (diagonal: place in the document minus
 place in the passage). Shared q-grams are therefore counted in diagonal bands
 that overlap by ``e``, so that every occurrence falls whole into some band.
 Bands that reach the count are verified by an alignment confined to the band.
+``q`` is 8, and less for short passages, whose count would otherwise fall to nothing.
 
 The benchmark travels to the tasks, in blocks of at most ``BLOCK_CHARS``
 characters; documents are read where they lie and never shuffled. Whole texts
@@ -81,13 +82,13 @@ def _grams(codes: np.ndarray, q: int) -> np.ndarray:
     return h
 
 
-def align_band(item: np.ndarray, text: np.ndarray, first: int, width: int,
-               anchored: bool = False) -> tuple[int, int]:
-    """Best occurrence of ``item`` in ``text`` on the diagonals ``first`` to ``first + width - 1``.
+def band_costs(item: np.ndarray, text: np.ndarray, first: int, width: int, anchored: bool = False) -> np.ndarray:
+    """Fewest edits between ``item`` and a stretch of ``text``, for each diagonal of a band it can end on.
 
-    Returns the edits and the end place (exclusive). ``anchored``: the occurrence
-    begins at place 0, else anywhere in the band. Places outside the text hold a
-    sign that fits no character, which costs as much as leaving the item's out.
+    The band has the diagonals ``first`` to ``first + width - 1``; ending on diagonal ``d`` is
+    ending at place ``d + len(item)`` (exclusive). ``anchored``: the stretch begins at place 0,
+    else anywhere in the band. Places outside the text hold a sign that fits no character,
+    which costs as much as leaving the item's out.
     """
     lack = np.full(len(item) + width, -1, dtype=np.int64)
     low, high = max(first, 0), min(first + len(lack), len(text))
@@ -103,31 +104,27 @@ def align_band(item: np.ndarray, text: np.ndarray, first: int, width: int,
         row += cost
         np.minimum(row[:-1], cost[1:] + 2, out=row[:-1])
         cost = np.minimum.accumulate(row)
-    cost = cost + steps
-    k = int(np.argmin(cost))
-    return int(cost[k]), min(first + len(item) + k, len(text))
+    return cost + steps
 
 
 class PassageIndex:
-    """The q-grams of a block of benchmark passages, with their budgets of edits."""
+    """The q-grams of passages for which the lemma allows the same ``q``, with their budgets of edits."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float, q: int = Q) -> None:
+    def __init__(self, items: list[tuple[int, np.ndarray, int]], q: int) -> None:
         self.q = q
-        kept = [(i, codes) for i, text in items if len(codes := normalised(text.strip())[0]) >= q]
-        self.ids = [i for i, _ in kept]
-        self.codes = [c for _, c in kept]
+        self.ids = [i for i, _, _ in items]
+        self.codes = [c for _, c, _ in items]
+        self.edits = np.array([e for _, _, e in items], dtype=np.int64)
         size = np.array([len(c) for c in self.codes], dtype=np.int64)
-        # Short passages get the largest budget for which the lemma still asks for a shared q-gram.
-        self.edits = np.minimum((size * rate).astype(np.int64), np.maximum((size - q) // q, 0))
         self.need = size + 1 - q * (self.edits + 1)
-        self.longest = int((size + self.edits).max()) if len(size) else 0
-        self.band = max(32, int(self.edits.max()) if len(size) else 0)
+        self.longest = int((size + self.edits).max())
+        self.band = max(32, int(self.edits.max()))
         grams = [_grams(c, q) for c in self.codes]
-        flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+        flat = np.concatenate(grams)
         order = np.argsort(flat, kind="stable")
         self.hashes = flat[order]
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else flat.astype(np.int64)
+        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.known, self.first, self.times = np.unique(self.hashes, return_index=True, return_counts=True)
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
@@ -166,37 +163,54 @@ class PassageIndex:
         for key in keys[counts >= self.need[keys // span]].tolist():
             yield key // span, key % span - 1
 
-    def _search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        for item, band in self.bands(codes):
-            edits = int(self.edits[item])
-            first = band * self.band - self.longest
-            passage = self.codes[item]
-            cost, end = align_band(passage, codes, first, self.band + edits)
-            if cost <= edits:
+    def _ends(self, codes: np.ndarray) -> dict[int, set[tuple[int, int]]]:
+        """For each passage found, (edits, end) of every place where an occurrence within its budget ends."""
+        found: dict[int, set[tuple[int, int]]] = {}
+        for begin in range(0, max(len(codes), 1), WINDOW):
+            part = codes[begin:begin + WINDOW + self.longest]
+            for item, band in self.bands(part):
+                first = band * self.band - self.longest
+                cost = band_costs(self.codes[item], part, first, self.band + int(self.edits[item]))
+                near = np.flatnonzero(cost <= self.edits[item])
+                ends = np.minimum(first + len(self.codes[item]) + near, len(part)) + begin
+                if len(near):
+                    found.setdefault(item, set()).update(zip(cost[near].tolist(), ends.tolist()))
+        return found
+
+    def search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Occurrences as (item_id, start, end, edits). Where those of one passage overlap, the one of fewest edits stays."""
+        for item, ends in self._ends(codes).items():
+            passage, edits = self.codes[item], int(self.edits[item])
+            taken: list[tuple[int, int]] = []  # by start; never overlapping
+            for cost, end in sorted(ends):
+                at = bisect(taken, (end,))
+                before = taken[at - 1][1] if at else 0
+                if before > end - len(passage) + cost:  # even the shortest occurrence would overlap
+                    continue
                 back = codes[max(end - len(passage) - edits, 0):end][::-1]
-                _, length = align_band(passage[::-1], back, -edits, 2 * edits + 1, anchored=True)
-                yield item, end - length, end, cost
+                lengths = band_costs(passage[::-1], back, -edits, 2 * edits + 1, anchored=True)
+                start = max(end - len(passage) + edits - int(np.argmin(lengths)), 0)
+                if before <= start:
+                    taken.insert(at, (start, end))
+                    yield self.ids[item], start, end, cost
 
-    def matches(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """Occurrences as (item_id, start, end, edits), places in code points of ``text``.
 
-        Of occurrences of one passage that overlap, the one with the fewest edits stays.
-        """
-        codes, places = normalised(text or "")
-        found = []
-        for begin in range(0, max(len(codes), 1), WINDOW):
-            part = codes[begin:begin + WINDOW + self.longest]
-            found += [(i, s + begin, e + begin, c) for i, s, e, c in self._search(part)]
-        kept: list[tuple[int, int, int, int]] = []
-        taken: dict[int, list[tuple[int, int]]] = {}  # of each passage, by start; never overlapping
-        for i, s, e, c in sorted(found, key=lambda m: (m[0], m[3], m[1])):
-            own = taken.setdefault(i, [])
-            at = bisect(own, (s, e))
-            if (not at or own[at - 1][1] <= s) and (at == len(own) or own[at][0] >= e):
-                own.insert(at, (s, e))
-                kept.append((i, s, e, c))
-        return [(self.ids[i], int(places[s]), int(places[e - 1]) + 1, c)
-                for i, s, e, c in sorted(kept, key=lambda m: (m[1], m[0]))]
+def passage_indexes(items: list[tuple[int, str]], rate: float) -> list[PassageIndex]:
+    """Indexes of all passages, the short ones by shorter q-grams, so that the lemma always asks for a shared one."""
+    alike: dict[int, list[tuple[int, np.ndarray, int]]] = {}
+    for i, text in items:
+        codes = normalised(text.strip())[0]
+        if len(codes):
+            edits = min(int(len(codes) * rate), len(codes) - 1)
+            alike.setdefault(min(Q, len(codes) // (edits + 1)), []).append((i, codes, edits))
+    return [PassageIndex(own, q) for q, own in sorted(alike.items())]
+
+
+def passages_in(text: str | None, indexes: list[PassageIndex]) -> list[tuple[int, int, int, int]]:
+    """Occurrences in a whole text as (item_id, start, end, edits) by start, places in code points of ``text``."""
+    codes, places = normalised(text or "")
+    found = sorted((s, i, e, c) for index in indexes for i, s, e, c in index.search(codes))
+    return [(i, int(places[s]), int(places[e - 1]) + 1, c) for s, i, e, c in found]
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -217,16 +231,17 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, rate: fl
     ``benchmark`` has ``item_id`` and ``text``. A passage counts as found within
     ``rate`` edits a character, letter case and the amount of white space apart.
     Each leak has ``item_id``, ``start`` and ``end`` (code points, end exclusive)
-    and ``edits``. A null or empty text has none; passages shorter than eight
-    characters are not searched for; equal passages are found under their
-    smallest id. The new column is called ``into``. One of that name is replaced,
+    and ``edits``. A null or empty text has none. Every passage is searched for, so a
+    very short one is found wherever its letters occur; equal passages are found
+    under their smallest id. Of overlapping occurrences of one passage, the one with
+    the fewest edits is given. The new column is called ``into``. One of that name is replaced,
     all others are kept.
     """
     def search(items: list[tuple[int, str]]):
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            index = PassageIndex(items, rate)
+            indexes = passage_indexes(items, rate)
             for texts in batches:
-                yield pd.Series([[dict(zip(("item_id", "start", "end", "edits"), m)) for m in index.matches(t)]
+                yield pd.Series([[dict(zip(("item_id", "start", "end", "edits"), m)) for m in passages_in(t, indexes)]
                                  for t in texts], dtype=object)
         run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(run, _MATCHES)
