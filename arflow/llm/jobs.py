@@ -129,7 +129,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family and place."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = licences.fit_licence_model(licences.sample_paragraphs(documents))
+    model = licences.fit_licence_model(licences.sample_passages(documents))
     return licences.find_licences(documents, model).select("doc_id", F.inline("licences"))
 
 

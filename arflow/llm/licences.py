@@ -1,12 +1,11 @@
 """Licence notices in text by a trained passage classifier.
 
 Overlapping windows run over the words of the whole text, across line breaks,
-since notices are often wrapped. Where a window holds enough of a known notice,
-that passage is classified: a logistic regression on word uni- and bigrams tells
-licence families apart, with ``unknown`` as a class of its own learned from the
-corpus's ordinary paragraphs; its probabilities are calibrated on paragraphs held
-out of training. A predicted family counts only if the passage also holds enough
-of one of that family's notices.
+since notices are often wrapped. Each is classified: a logistic regression on word
+uni- and bigrams tells licence families apart, with ``unknown`` as a class of its own
+learned from the corpus's ordinary passages; its probabilities are calibrated on
+passages held out of training. A predicted family counts only if the window also
+holds enough of one of that family's notices, which then gives the place.
 
 The model is fitted once from the notices below and a bounded sample of
 documents; every whole text is then scored where it lies.
@@ -23,46 +22,86 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual short notices of each family.
+from arflow.llm.staging import staged
+
+#: Names and usual short notices of each family.
 NOTICES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0", "Apache License 2.0", "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0"),
+        "compliance with the License."),
     "GPL": (
+        "GNU General Public License", "GNU GPL",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0-or-later"),
+        "Public License as published by the Free Software Foundation"),
     "LGPL": (
+        "GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL",
         "This library is licensed under the GNU Lesser General Public License.",
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
-        "SPDX-License-Identifier: LGPL-2.1-or-later"),
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation"),
+    "AGPL": (
+        "GNU Affero General Public License", "GNU AGPL",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation"),
+    "GFDL": (
+        "GNU Free Documentation License",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License"),
     "MIT": (
-        "Released under the MIT License.", "This project is licensed under the MIT License.",
+        "MIT License", "Released under the MIT License.", "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files",
-        "SPDX-License-Identifier: MIT"),
+        "documentation files"),
+    "ISC": (
+        "ISC License", "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted"),
     "BSD": (
-        "Released under the BSD License.",
+        "BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause"),
+        "the following conditions are met"),
+    "Zlib": (
+        "zlib License",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely"),
+    "BSL-1.0": ("Boost Software License", "Distributed under the Boost Software License, Version 1.0."),
     "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0"),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0"),
+        "Mozilla Public License", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    "EPL": (
+        "Eclipse Public License",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0": ("CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0"),
     "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-4.0"),
+        "Licensed under CC BY 4.0.", "CC BY 4.0", "Creative Commons Attribution License",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "CC-BY-SA": (
+        "Licensed under CC BY-SA 4.0.", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike License",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "CC-BY-NC": (
+        "Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial License",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.", "CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.", "CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+}
+#: What follows ``SPDX-License-Identifier:`` in each family.
+IDENTIFIERS = {
+    "Apache-2.0": ("Apache-2.0",), "MIT": ("MIT",), "ISC": ("ISC",), "Zlib": ("Zlib",), "BSL-1.0": ("BSL-1.0",),
+    "GPL": ("GPL-2.0", "GPL-2.0+", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "LGPL": ("LGPL-2.1", "LGPL-2.1+", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "AGPL": ("AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"), "GFDL": ("GFDL-1.3-only", "GFDL-1.3-or-later"),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause", "0BSD"), "MPL-2.0": ("MPL-2.0",), "EPL": ("EPL-1.0", "EPL-2.0"),
+    "Unlicense": ("Unlicense",), "CC0": ("CC0-1.0",), "CC-BY": ("CC-BY-4.0",), "CC-BY-SA": ("CC-BY-SA-4.0",),
+    "CC-BY-NC": ("CC-BY-NC-4.0",), "CC-BY-NC-SA": ("CC-BY-NC-SA-4.0",), "CC-BY-ND": ("CC-BY-ND-4.0",),
 }
 FAMILIES = (*NOTICES, "unknown")
 WINDOW, STRIDE = 48, 24
+NEAR = 16  # notices of one family with fewer words between them are one
 _EDGE = ".,;:!?()[]{}<>\"'*#/|-_%"
 
 
@@ -76,7 +115,13 @@ def _grams(words: list[str]) -> list[str]:
 
 
 def _pairs(words: list[str]) -> frozenset[str]:
-    return frozenset(f"{a} {b}" for a, b in zip(["", *words], words))
+    return frozenset(f"{a} {b}" for a, b in zip(words, words[1:]))
+
+
+def known_notices() -> list[list[list[str]]]:
+    """The words of each notice, by family."""
+    return [[_words(n) for n in (*own, *(f"SPDX-License-Identifier: {i}" for i in IDENTIFIERS[family]))]
+            for family, own in NOTICES.items()]
 
 
 def _passage(words: list[str], notice: frozenset[str]) -> tuple[int, int]:
@@ -101,7 +146,7 @@ class LicenceModel:
 
     def __post_init__(self) -> None:
         self.known = frozenset(g for g in self.weights if " " not in g)
-        self.notices = [[_pairs(_words(n)) for n in notices] for notices in NOTICES.values()]
+        self.notices = [[_pairs(n) for n in own] for own in known_notices()]
 
     def probabilities(self, words: list[str]) -> np.ndarray:
         own = [self.weights[g] for g in set(_grams(words)) if g in self.weights]
@@ -109,38 +154,46 @@ class LicenceModel:
         e = np.exp(z - z.max())
         return e / e.sum()
 
-    def classify(self, words: list[str], least: float, similar: float) -> tuple[str, float, float] | None:
-        """Family, probability and share of its nearest notice held; None if unknown or not confirmed."""
+    def notice(self, words: list[str], least: float, similar: float) -> tuple[int, int, str, float, float] | None:
+        """First and last word, family, probability and similarity of a notice among ``words``.
+
+        The likeliest family of which they hold a notice counts, if it is likelier than
+        ``unknown`` and the passage that holds the notice is of that family by itself too.
+        """
         if self.known.isdisjoint(words):
             return None
-        chances = self.probabilities(words)
-        best = int(np.argmax(chances))
-        if best == len(NOTICES) or chances[best] < least:
-            return None
-        own = _pairs(words) | _pairs(words[1:])
-        held = max(len(own & notice) / len(notice) for notice in self.notices[best])
-        return (FAMILIES[best], float(chances[best]), held) if held >= similar else None
+        chances, own = self.probabilities(words), _pairs(words)
+        for family in np.argsort(-chances):
+            if family == len(NOTICES):
+                return None
+            held = [n for n in self.notices[family] if len(own & n) >= similar * len(n)]
+            if held:
+                notice = max(held, key=len)
+                first, last = _passage(words, notice)
+                passage = words[first:last + 1]
+                chance, share = self.probabilities(passage), len(_pairs(passage) & notice) / len(notice)
+                if int(np.argmax(chance)) == family and chance[family] >= least and share >= similar:
+                    return first, last, FAMILIES[family], float(chance[family]), share
+        return None
 
     def passages(self, words: list[str], least: float, similar: float) -> list[list]:
         """First and last word, family, probability and similarity of each notice, in order; none overlap."""
         hits = set()
         for at in range(0, max(len(words) - STRIDE, 1), STRIDE):
-            window = words[at:at + WINDOW]
-            if self.known.isdisjoint(window):
-                continue
-            own = _pairs(window) | _pairs(window[1:])
-            for notice in (n for notices in self.notices for n in notices):
-                if len(own & notice) >= similar * len(notice):
-                    first, last = _passage(window, notice)
-                    if hit := self.classify(window[first:last + 1], least, similar):
-                        hits.add((at + first, at + last, *hit))
+            parts = [(at, words[at:at + WINDOW])]
+            while parts:
+                start, part = parts.pop()
+                if hit := self.notice(part, least, similar):
+                    first, last = hit[:2]
+                    hits.add((start + first, start + last, *hit[2:]))
+                    parts += [(start, part[:first]), (start + last + 1, part[last + 1:])]
         found: list[list] = []
         for first, last, family, chance, held in sorted(hits):
-            if not found or first > found[-1][1]:
-                found.append([first, last, family, chance, held])
-            elif family == found[-1][2]:
+            if found and family == found[-1][2] and first <= found[-1][1] + NEAR:
                 found[-1][1:] = max(last, found[-1][1]), family, max(chance, found[-1][3]), max(held, found[-1][4])
-            elif (held, chance) > (found[-1][4], found[-1][3]):
+            elif not found or first > found[-1][1]:
+                found.append([first, last, family, chance, held])
+            elif (last - first, held) > (found[-1][1] - found[-1][0], found[-1][4]):
                 found[-1] = [first, last, family, chance, held]
         return found
 
@@ -171,18 +224,19 @@ class LicenceModel:
         return out
 
 
-def fit_licence_model(ordinary: list[str], copies: int = 40, seed: int = 11) -> LicenceModel:
-    """Fit on the notices, each ``copies`` times with words lost and ordinary text around, and ordinary paragraphs."""
+def fit_licence_model(ordinary: list[str], copies: int = 20, seed: int = 11) -> LicenceModel:
+    """Fit on the notices, each ``copies`` times with words lost and ordinary text around, and ordinary passages."""
     rng = np.random.default_rng(seed)
-    plain = [w for w in (_words(p)[:WINDOW] for p in ordinary) if w] or [["text"]]
-    # A paragraph that holds a whole notice is no example of ordinary text.
-    notices = [_pairs(_words(n)) for own in NOTICES.values() for n in own]
-    plain = [w for w in plain if not any(len(_pairs(w) & n) >= 0.5 * len(n) for n in notices)] or [["text"]]
+    notices = known_notices()
+    pairs = [_pairs(n) for own in notices for n in own]
+    # A passage that holds much of a notice is no example of ordinary text.
+    plain = [w for w in map(_words, ordinary) if w and not any(len(_pairs(w) & n) >= 0.5 * len(n) for n in pairs)]
+    plain = plain or [["text"]]
     rows, labels = [], []
-    for family, own in enumerate(NOTICES.values()):
+    for family, own in enumerate(notices):
         for notice in own:
             for k in range(copies):
-                words = [w for w in _words(notice) if k == 0 or rng.random() > 0.1]
+                words = [w for w in notice if k == 0 or len(notice) < 6 or rng.random() > 0.1]
                 other = plain[rng.integers(len(plain))]
                 cut = int(rng.integers(0, min(len(other), 20) + 1)) if k % 2 else 0
                 rows.append(other[:cut] + words if k % 4 == 1 else words + other[:cut])
@@ -190,7 +244,7 @@ def fit_licence_model(ordinary: list[str], copies: int = 40, seed: int = 11) ->
     rows += plain
     labels += [len(NOTICES)] * len(plain)
     common = Counter(g for w in plain for g in set(_grams(w)))
-    wanted = Counter(g for own in NOTICES.values() for n in own for g in set(_grams(_words(n))))
+    wanted = Counter(g for own in notices for n in own for g in set(_grams(n)))
     # Words that ordinary paragraphs often hold say nothing of licences.
     grams = [g for g in wanted if g and common[g] <= 0.01 * len(plain)]
     column = {g: i for i, g in enumerate(grams)}
@@ -201,12 +255,13 @@ def fit_licence_model(ordinary: list[str], copies: int = 40, seed: int = 11) ->
             x[i, own] = 1 / np.sqrt(len(own))
     test = rng.random(len(y)) < 0.2
     target = np.eye(len(FAMILIES), dtype=np.float32)[y]
-    w, b = np.zeros((len(grams), len(FAMILIES))), np.zeros(len(FAMILIES))
+    w, b = np.zeros((len(grams), len(FAMILIES)), np.float32), np.zeros(len(FAMILIES), np.float32)
+    fit = x[~test]
     for _ in range(400):
-        z = x[~test] @ w + b
+        z = fit @ w + b
         p = np.exp(z - z.max(1, keepdims=True))
-        error = (p / p.sum(1, keepdims=True) - target[~test]) / (~test).sum()
-        w -= 20 * (x[~test].T @ error + 1e-5 * w)
+        error = (p / p.sum(1, keepdims=True) - target[~test]) / np.float32(len(fit))
+        w -= 20 * (fit.T @ error + 1e-5 * w)
         b -= 20 * error.sum(0)
 
     def loss(temperature: float) -> float:
@@ -218,13 +273,21 @@ def fit_licence_model(ordinary: list[str], copies: int = 40, seed: int = 11) ->
     return LicenceModel({g: w[i] for g, i in column.items()}, b, temperature)
 
 
-def sample_paragraphs(documents: DataFrame, max_documents: int = 2000) -> list[str]:
-    """The middle line of each of the ``max_documents`` texts with the smallest hash."""
-    lines = F.split("text", "\n")
-    middle = F.get(lines, F.floor(F.size(lines) / 2).cast("int"))
-    rows = documents.where("text IS NOT NULL").select(
-        F.xxhash64("doc_id").alias("h"), F.substring_index(middle, " ", WINDOW).alias("line"))
-    return [r["line"] for r in rows.orderBy("h", "line").limit(max_documents).collect()]
+def sample_passages(documents: DataFrame, max_documents: int = 2000, max_passages: int = 4000) -> list[str]:
+    """At most ``max_passages`` passages of 48 words from all over at most ``max_documents`` texts.
+
+    Both are chosen by their hashes. Texts with large hashes are left out before any
+    are ordered, and the passages are stored before they are fetched, so neither a task
+    nor the driver takes in more as the corpus grows.
+    """
+    share = min(4 * max_documents / max(documents.count(), 1), 1.0)
+    chosen = documents.select("text", F.xxhash64("doc_id", "text").alias("h")).where("text IS NOT NULL").where(
+        F.col("h") <= F.lit(int(min(-2.0 ** 63 + share * 2.0 ** 64, 2.0 ** 63 - 1024)))).orderBy("h").limit(max_documents)
+    words = F.split(F.trim("text"), r"\s+")
+    passages = chosen.select(words.alias("words")).select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words"), F.lit(WINDOW)), lambda i: F.array_join(F.slice("words", i, WINDOW), " "))).alias("passage"))
+    sample = staged(passages.orderBy(F.xxhash64("passage"), "passage").limit(max_passages), "ordinary-passages")
+    return sorted(r["passage"] for r in sample.collect())
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, least: float = 0.6, similar: float = 0.6) -> DataFrame:
