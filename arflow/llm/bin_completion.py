@@ -15,12 +15,16 @@ import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
 Filling = tuple[int, ...]
 Packing = list[tuple[Filling, int]]
 
+#: Branches of the search that are held with all they need, about 100 kB each; the search may be thousands deep.
+OPEN = 32
+
 
 def _times(filling: Filling, counts: dict[int, int]) -> int:
     """How often a filling can be repeated."""
@@ -115,6 +119,35 @@ def fewest_bins(counts: dict[int, int], capacity: int) -> int:
     return best
 
 
+def _left_after(packing: Packing, counts: dict[int, int]) -> dict[int, int]:
+    """What ``packing`` leaves of ``counts``, in the same order."""
+    used: Counter[int] = Counter()
+    for filling, times in packing:
+        for size in filling:
+            used[size] += times
+    return {size: n - used[size] for size, n in counts.items() if n > used[size]}
+
+
+class _Branch:
+    """A place in the search: the waste before it, the sizes left and the fillings not yet tried.
+
+    A closed branch keeps only how many fillings it has tried, and goes on from there when opened again.
+    """
+
+    def __init__(self, waste: int) -> None:
+        self.waste, self.tried = waste, 0
+        self.left: dict[int, int] = {}
+        self.fillings: Iterator[Filling] | None = None
+
+    def open(self, left: dict[int, int], capacity: int) -> None:
+        largest = next(iter(left))
+        fillings = undominated_fillings(_take((largest,), 1, left), capacity - largest)
+        self.left, self.fillings = left, islice(fillings, self.tried, None)
+
+    def close(self) -> None:
+        self.left, self.fillings = {}, None
+
+
 def pack_sizes(counts: dict[int, int], capacity: int, effort: int = 40_000) -> Packing:
     """A packing of ``counts`` (size: how many pieces; sizes 1 to ``capacity``).
 
@@ -125,34 +158,35 @@ def pack_sizes(counts: dict[int, int], capacity: int, effort: int = 40_000) -> P
     best = best_fit(counts, capacity)
     bins = sum(times for _, times in best)
     total, bound = sum(s * n for s, n in counts.items()), fewest_bins(counts, capacity)
-    stack: list[tuple[dict[int, int], int, Packing, Iterator[Filling]]] = []
-
-    def push(left: dict[int, int], waste: int, packing: Packing) -> None:
-        largest = next(iter(left))
-        rest = _take((largest,), 1, left)
-        stack.append((left, waste, packing, undominated_fillings(rest, capacity - largest)))
-
     start = {s: counts[s] for s in sorted(counts, reverse=True) if counts[s]}
-    if bins > bound:
-        push(start, 0, [])
-    while stack and bins > bound and effort > 0:
-        left, waste, packing, fillings = stack[-1]
-        filling = next(fillings, None)
+    path: Packing = []
+    branches = [_Branch(0)] if bins > bound else []
+    while branches and bins > bound and effort > 0:
+        branch = branches[-1]
+        del path[len(branches) - 1:]
+        if branch.fillings is None:
+            branch.open(_left_after(path, start), capacity)
+        filling = next(branch.fillings, None)
         if filling is None:
-            stack.pop()
+            branches.pop()
             continue
-        whole = (next(iter(left)), *filling)
+        branch.tried += 1
+        whole = (next(iter(branch.left)), *filling)
         effort -= len(whole)
-        times = _times(whole, left)
-        after = _take(whole, times, left)
-        now = waste + times * (capacity - sum(whole))
+        times = _times(whole, branch.left)
+        after = _take(whole, times, branch.left)
+        now = branch.waste + times * (capacity - sum(whole))
         smallest = next(reversed(after), 0)
         lonely = sum(n * (capacity - s) for s, n in after.items() if s + smallest > capacity)
         if now + lonely > (bins - 1) * capacity - total:
             continue
+        path.append((whole, times))
         if after:
-            push(after, now, [*packing, (whole, times)])
+            branches.append(_Branch(now))
+            branches[-1].open(after, capacity)
+            if len(branches) > OPEN:
+                branches[-OPEN - 1].close()
         else:
-            best = [*packing, (whole, times)]
+            best = list(path)
             bins = sum(n for _, n in best)
     return best
