@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import string
 from array import array
+from codecs import charmap_decode
 
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
@@ -49,30 +51,40 @@ class WordTokenizer:
         self.find = regex.compile(rule).findall if rule else None
         # The tokenizer's own visible stand-ins for bytes, one for each.
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.visible = {}
+        visible = {}
         # One character for each byte that UTF-8 uses: single ones, trailing ones, then leading ones.
         for code in (*range(0xC0), *range(0xC0, 0x800, 0x40), *range(0x800, 0x10000, 0x800),
                      *range(0x10000, 0x110000, 0x10000)):
             if not 0xD800 <= code < 0xE000:
-                self.visible.update(zip(chr(code).encode(), level.pre_tokenize_str(chr(code))[0][0]))
+                visible.update(zip(chr(code).encode(), level.pre_tokenize_str(chr(code))[0][0]))
+        self.visible = "".join(visible.get(b, "\ufffe") for b in range(256))
         self.words = _Memory(self._word)
+        self.endings = _Memory(self._ending)
         self.pieces = _Memory(self._piece)
 
     def _word(self, word: str) -> bytes:
-        shown = word if word.isascii() and word.isalpha() else "".join([self.visible[b] for b in word.encode()])
+        shown = word if word.isascii() and word.isalpha() else charmap_decode(word.encode(), "strict", self.visible)[0]
         return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
 
+    def _ending(self, signs: str) -> bytes | None:
+        """Ids of the punctuation after a word, if it makes a word of its own there."""
+        return self.words[signs] if self.find("a" + signs) == ["a", signs] else None
+
     def _piece(self, piece: str) -> bytes:
-        low = piece.lower() if piece.isascii() else None
-        if low and low.isalpha():
-            return self.words[low]
         if not piece:
             return b""
-        if max(piece) < "\u0250":
-            return b"".join(map(self.words.__getitem__,
-                                self.find(low or self.tokenizer.normalizer.normalize_str(piece))))
-        # Beyond Latin letters, only the tokenizer itself knows its tables of character classes.
-        return self._whole(piece)
+        if not piece.isascii() and max(piece) >= "\u0250":
+            # Beyond Latin letters, only the tokenizer itself knows its tables of character classes.
+            return self._whole(piece)
+        low = piece.lower()
+        if low.isalpha():
+            return self.words[low]
+        stem = low.rstrip(string.punctuation)
+        if stem.isalpha() and (ending := self.endings[low[len(stem):]]) is not None:
+            return self.words[stem] + ending
+        if not piece.isascii():
+            low = self.tokenizer.normalizer.normalize_str(piece)
+        return b"".join(map(self.words.__getitem__, self.find(low)))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -84,5 +96,6 @@ class WordTokenizer:
         if len(self.pieces) > self.capacity:
             self.pieces.clear()
             self.words.clear()
+            self.endings.clear()
         text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
         return b"".join(map(self.pieces.__getitem__, text.split(" ")))
